@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaarlake.plans import dashboard
+from bazaarlake.plans import audits, dashboard, lookups, reports
 from bazaarlake.plans.model import Model
 from bazaarlake.session import work_dir
 
@@ -123,3 +123,155 @@ def dashboard_refresh(spark: SparkSession, lake_dir: str, out_dir: str | None =
     return dashboard.refresh_dashboard(
         Model.at(spark, lake_dir), out_dir or work_dir(spark, "dashboard")
     )
+
+
+# reports
+
+
+def seller_scorecard(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return reports.seller_scorecard(Model.at(spark, lake_dir))
+
+
+def gmv_by_day_category(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return reports.gmv_by_day_category(Model.at(spark, lake_dir))
+
+
+def rolling_7day_gmv(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return reports.rolling_7day_gmv(Model.at(spark, lake_dir))
+
+
+def price_drop_effect(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return reports.price_drop_effect(Model.at(spark, lake_dir))
+
+
+def listing_engagement_funnel(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return reports.listing_engagement_funnel(Model.at(spark, lake_dir))
+
+
+def top_sellers_by_gmv(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return reports.top_sellers_by_gmv(Model.at(spark, lake_dir))
+
+
+def top_viewed_listings(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return reports.top_viewed_listings(Model.at(spark, lake_dir))
+
+
+def approx_top_viewed_listings(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return reports.approx_top_viewed_listings(Model.at(spark, lake_dir))
+
+
+def repeat_buyers(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return reports.repeat_buyers(Model.at(spark, lake_dir))
+
+
+def hourly_sessions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return reports.hourly_sessions(Model.at(spark, lake_dir))
+
+
+def session_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return reports.session_summary(Model.at(spark, lake_dir))
+
+
+def conversion_by_city_brand(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return reports.conversion_by_city_brand(Model.at(spark, lake_dir))
+
+
+def scraper_traffic_share(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return reports.scraper_traffic_share(Model.at(spark, lake_dir))
+
+
+def approx_unique_users_by_day(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return reports.approx_unique_users_by_day(Model.at(spark, lake_dir))
+
+
+def approx_median_hours_to_sell(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return reports.approx_median_hours_to_sell(Model.at(spark, lake_dir))
+
+
+def sample_listings_by_category(
+    spark: SparkSession, lake_dir: str, fraction: float = 0.01, seed: int = 17
+) -> DataFrame:
+    return reports.sample_listings_by_category(Model.at(spark, lake_dir), fraction, seed)
+
+
+# point-in-time lookups, paging, freshness
+
+DEFAULT_AS_OF = lookups.DEFAULT_AS_OF
+DEFAULT_SINCE = lookups.DEFAULT_SINCE
+DEFAULT_NOW = lookups.DEFAULT_NOW
+
+
+def listing_state_as_of(spark: SparkSession, lake_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return lookups.listing_state_as_of(Model.at(spark, lake_dir), as_of)
+
+
+def active_extract(spark: SparkSession, lake_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return lookups.active_extract(Model.at(spark, lake_dir), as_of)
+
+
+def entity_counts_as_of(spark: SparkSession, lake_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return lookups.entity_counts_as_of(Model.at(spark, lake_dir), as_of)
+
+
+def changed_since(spark: SparkSession, lake_dir: str, since: str | None = DEFAULT_SINCE) -> DataFrame:
+    return lookups.changed_since(Model.at(spark, lake_dir), since)
+
+
+def events_in_window(
+    spark: SparkSession, lake_dir: str, until: str = DEFAULT_AS_OF, since: str | None = None
+) -> DataFrame:
+    return lookups.events_in_window(Model.at(spark, lake_dir), until, since)
+
+
+def sales_from_listings(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return lookups.sales_from_listings(Model.at(spark, lake_dir))
+
+
+def fee_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return lookups.fee_audit(Model.at(spark, lake_dir))
+
+
+def keyset_page(
+    spark: SparkSession, lake_dir: str, after: tuple[str, str] | None = None, limit: int = 500
+) -> DataFrame:
+    """One page of the users feed; ``after`` is an (updated_at, user_id) pair."""
+    return lookups.users_page(Model.at(spark, lake_dir), after, limit)
+
+
+def source_freshness(spark: SparkSession, lake_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
+    return lookups.source_freshness(Model.at(spark, lake_dir), now)
+
+
+# checks and audits
+
+
+def check_unique(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return audits.check_unique_events(Model.at(spark, lake_dir))
+
+
+def check_not_null(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return audits.check_not_null_listings(Model.at(spark, lake_dir))
+
+
+def check_accepted_values(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return audits.check_accepted_values(Model.at(spark, lake_dir))
+
+
+def check_relationships(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return audits.check_relationships(Model.at(spark, lake_dir))
+
+
+def orphan_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return audits.orphan_report(Model.at(spark, lake_dir))
+
+
+def duplicate_delivery_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return audits.duplicate_delivery_report(Model.at(spark, lake_dir))
+
+
+def late_arrival_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return audits.late_arrival_report(Model.at(spark, lake_dir))
+
+
+def extract_feed_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return audits.extract_feed_reconciliation(Model.at(spark, lake_dir))
