@@ -245,7 +245,7 @@ def sample_listings_by_category(m: Model, fraction: float = 0.01, seed: int = 17
     same seed and input give the same rows, also when a lost partition is
     recomputed.
     """
-    u = (F.xxhash64(F.lit(seed), F.col("listing_id")) & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    u = F.xxhash64(F.lit(seed), F.col("listing_id")).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
     return m.dim_listings.filter(u < F.lit(fraction)).select(
         "listing_id", "category", "status", "current_price_eur"
     )
