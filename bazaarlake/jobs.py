@@ -8,10 +8,14 @@ Jobs with a time parameter take it as ISO text; their defaults are noted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bazaarlake.plans import audits, dashboard, lookups, reports
+from bazaarlake.lake import Lake
+from bazaarlake.plans import audits, build, dashboard, history, lookups, reports
 from bazaarlake.plans.model import Model
+from bazaarlake.schemas import bronze_schema
 from bazaarlake.session import work_dir
+from bazaarlake.sources import catalog, loads, pages
 
 # staging
 
@@ -275,3 +279,101 @@ def late_arrival_report(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def extract_feed_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
     return audits.extract_feed_reconciliation(Model.at(spark, lake_dir))
+
+
+# raw pages and loads
+
+
+def bad_page_quarantine(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return pages.bad_pages(Lake(spark, lake_dir).pages())
+
+
+def feed_page_scan(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Items of the events feed's raw pages under the declared item schema."""
+    return pages.feed_page_scan(Lake(spark, lake_dir).pages(), "events")
+
+
+def paged_feed_source(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The transactions feed read by following each run's page chain."""
+    return pages.paged_feed_source(Lake(spark, lake_dir).pages(), "transactions")
+
+
+def inferred_schema_load(spark: SparkSession, lake_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Listing items loaded with inferred, merged schemas."""
+    return pages.inferred_schema_load(
+        spark, Lake(spark, lake_dir).pages(), "listings", table_dir or work_dir(spark, "inferred")
+    )
+
+
+def hourly_feed_ingest(spark: SparkSession, lake_dir: str, out_lake: str | None = None) -> DataFrame:
+    """Raw pages of the four feeds into bronze tables under ``out_lake``."""
+    return loads.hourly_feed_ingest(
+        spark, Lake(spark, lake_dir).pages(), out_lake or work_dir(spark, "ingest")
+    )
+
+
+def replace_load(spark: SparkSession, lake_dir: str, table_root: str | None = None) -> DataFrame:
+    """Each extract replaces the table in turn; returns the table read back."""
+    lake = Lake(spark, lake_dir)
+    root = table_root or work_dir(spark, "listings_full")
+    extracts = lake.extracts()
+    for (load_id,) in extracts.select("_load_id").distinct().orderBy("_load_id").collect():
+        loads.replace_load(spark, extracts.filter(F.col("_load_id") == load_id), root)
+    return loads.read_current(spark, root, bronze_schema("listings"))
+
+
+# The loader's first cursor value per feed.
+INITIAL_WATERMARKS = {
+    "users": "2026-07-01T00:00:00Z",
+    "listings": "2026-08-15T00:00:00Z",
+    "transactions": "2026-08-15T00:00:00Z",
+    "events": "2026-08-21T00:00:00Z",
+}
+
+
+def watermark_load(spark: SparkSession, lake_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Replay the listings loads with a strict high-water mark; returns the
+    rows kept. The watermark is persisted under ``state_dir``."""
+    return loads.watermark_load(
+        spark, Lake(spark, lake_dir).listings(), "listings",
+        state_dir or f"{work_dir(spark, 'watermark')}/state", INITIAL_WATERMARKS["listings"],
+    )
+
+
+def bronze_registration(spark: SparkSession, lake_dir: str, database: str = "bronze") -> DataFrame:
+    """Register the bronze locations as external tables and count their
+    rows by name."""
+    names = catalog.register_bronze(spark, lake_dir, database, f"{work_dir(spark, 'catalog')}/{database}.db")
+    return catalog.row_counts(spark, names)
+
+
+def publish_view(spark: SparkSession, lake_dir: str, schema: str = "silver") -> DataFrame:
+    return build.publish_views(spark, lake_dir, work_dir(spark, "views"), schema)
+
+
+def publish_gold_tables(spark: SparkSession, lake_dir: str, database: str = "gold") -> DataFrame:
+    return build.publish_gold_tables(spark, Model.at(spark, lake_dir), work_dir(spark, "gold"), database)
+
+
+def column_statistics(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return build.gold_column_statistics(Model.at(spark, lake_dir))
+
+
+def checked_build(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return build.checked_build(spark, lake_dir, work_dir(spark, "build"))
+
+
+# snapshot history
+
+
+def listings_scd2(spark: SparkSession, lake_dir: str, store_root: str | None = None) -> DataFrame:
+    """Fold every full extract into the stored listing history."""
+    return history.fold_extracts(
+        spark, Lake(spark, lake_dir).extracts(), store_root or work_dir(spark, "listings_scd2")
+    )
+
+
+def listings_as_of_snapshot(
+    spark: SparkSession, lake_dir: str, as_of: str = DEFAULT_AS_OF, store_root: str | None = None
+) -> DataFrame:
+    return history.as_of_snapshot(listings_scd2(spark, lake_dir, store_root), as_of)
