@@ -377,3 +377,9 @@ def listings_as_of_snapshot(
     spark: SparkSession, lake_dir: str, as_of: str = DEFAULT_AS_OF, store_root: str | None = None
 ) -> DataFrame:
     return history.as_of_snapshot(listings_scd2(spark, lake_dir, store_root), as_of)
+
+
+def metric_query(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Sales measures at a caller-chosen grain (week, category, seller
+    verification); see ``MetricView.query`` for any other grain."""
+    return dashboard.weekly_sales_by_category_and_kyc(Model.at(spark, lake_dir))

@@ -194,3 +194,23 @@ union all select 'conversion_by_category', category, cast(conversion_pct as doub
 union all select 'engagement_funnel', event_type, cast(events as double) from ({ENGAGEMENT_FUNNEL_SQL}) e
 union all select 'gmv_by_kyc', kyc_status, cast(gmv_eur as double) from ({GMV_BY_KYC_SQL}) y
 """
+
+
+def weekly_sales_by_category_and_kyc(m: Model) -> DataFrame:
+    """An example of the metric layer at a caller-chosen grain: sales
+    measures per sale week (an expression over the sale date), category and
+    seller verification. Every value is aggregated from sales rows."""
+    week = Derived("sold_week", "sold_date", lambda c: F.date_trunc("week", c).cast("date"))
+    return m.sales.query(
+        [week, "category", "seller_kyc"], ["gmv_eur", "sales_count", "median_hours_to_sell"]
+    )
+
+
+WEEKLY_SALES_BY_CATEGORY_AND_KYC_SQL = f"""
+with f as ({FCT_TRANSACTIONS_SQL}), u as ({DIM_USERS_SQL})
+select cast(date_trunc('week', f.sold_date) as date) as sold_week, f.category,
+       u.kyc_verified as seller_kyc, sum(f.amount_eur) as gmv_eur, count(*) as sales_count,
+       quantile_cont(f.hours_to_sell, 0.5) as median_hours_to_sell
+from f left join u on f.seller_id = u.user_id
+group by all
+"""
