@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlake.lake import Lake
-from bazaarlake.plans import audits, build, dashboard, history, lookups, reports
+from bazaarlake.plans import audits, build, dashboard, history, incremental, lookups, reports
 from bazaarlake.plans.model import Model
 from bazaarlake.schemas import bronze_schema
 from bazaarlake.session import work_dir
@@ -383,3 +383,23 @@ def metric_query(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Sales measures at a caller-chosen grain (week, category, seller
     verification); see ``MetricView.query`` for any other grain."""
     return dashboard.weekly_sales_by_category_and_kyc(Model.at(spark, lake_dir))
+
+
+# load-by-load maintenance
+
+
+def incremental_fact_refresh(
+    spark: SparkSession, lake_dir: str, store_root: str | None = None, loads_per_step: int = 256
+) -> DataFrame:
+    """Refresh the stored facts load by load and return fct_transactions;
+    the stored fct_events is kept current the same way."""
+    root = store_root or work_dir(spark, "facts")
+    incremental.refresh_facts(spark, Lake(spark, lake_dir), root, loads_per_step)
+    return incremental.stored_fct_transactions(spark, root)
+
+
+def hourly_cycle_replay(spark: SparkSession, lake_dir: str, runs_per_cycle: int = 512) -> DataFrame:
+    """Ingest and rebuild cycle by cycle; KPI totals after the last cycle."""
+    return incremental.hourly_cycle_replay(
+        spark, Lake(spark, lake_dir), work_dir(spark, "cycles"), runs_per_cycle
+    )

@@ -44,3 +44,18 @@ def test_matches_sql(spark, name, folder, request):
     lake = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, lake)
     assert_same(df, duck_for(lake), CASES[name])
+
+
+def test_fact_refresh_matches_full_rebuild_for_any_step(spark, odd, tmp_path):
+    from bazaarlake.lake import Lake
+    from bazaarlake.plans import incremental
+
+    for step in (400, 5000):
+        root = str(tmp_path / f"step{step}")
+        incremental.refresh_facts(spark, Lake(spark, odd), root, step)
+        con = duck_for(odd)
+        assert_same(incremental.stored_fct_transactions(spark, root), con, gold.FCT_TRANSACTIONS_SQL)
+        assert_same(incremental.stored_fct_events(spark, root), con, gold.FCT_EVENTS_SQL)
+    # A second run finds nothing new to apply.
+    incremental.refresh_facts(spark, Lake(spark, odd), root, 5000)
+    assert_same(incremental.stored_fct_transactions(spark, root), duck_for(odd), gold.FCT_TRANSACTIONS_SQL)
