@@ -3,9 +3,12 @@
 Spark has no ``QUALIFY``; ``row_number() == 1`` over a keyed window is the
 idiom, and Catalyst turns the filter into a ``WindowGroupLimit`` applied both
 before and after the shuffle, so redelivered copies are dropped map-side.
-The remaining columns are added as a final sort key so the winner among
-equal keys is always the same row, also when a lost partition is
-recomputed.
+Rows that tie on the key and every ordering column are redelivered copies
+of one version, so whichever is kept is the same row. Leaving the other
+columns out of the sort lets Catalyst prune columns a query does not need
+through the window, down to the Parquet scan. Where ties may differ,
+``tiebreak`` adds the other columns as final sort keys so the choice stays
+the same when a lost partition is recomputed.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
     latest_by: Sequence[str],
-    tiebreak: bool = True,
+    tiebreak: bool = False,
 ) -> DataFrame:
     """Rows of ``df``, one per ``keys``: the row with the largest
     ``latest_by`` values, compared in the given order.
