@@ -70,10 +70,15 @@ def _widget(df: DataFrame, widget: str, label, value: str) -> DataFrame:
     )
 
 
+# How each widget aggregates its dataset's rows per label.
+AVERAGED_WIDGETS = ["conversion_pct", "median_hours_to_sell", "conversion_by_category"]
+
+
 def widget_values(datasets: dict[str, DataFrame]) -> DataFrame:
-    """The nine widgets' values from the six datasets. Each dataset has one
-    row per label, so a widget's sum or average over a label is the dataset
-    value itself."""
+    """The nine widgets' values: each widget aggregates its dataset's rows
+    per label, averaging conversion and median and summing the rest. Each
+    dataset has one row per label, so the result equals the dataset value;
+    the second aggregation runs over those few rows only."""
     k = datasets["kpi_totals"]
     parts = [
         _widget(k, "gmv_total", None, "gmv_eur"),
@@ -88,10 +93,13 @@ def widget_values(datasets: dict[str, DataFrame]) -> DataFrame:
         _widget(datasets["engagement_funnel"], "engagement_funnel", F.col("event_type"), "events"),
         _widget(datasets["gmv_by_kyc"], "gmv_by_kyc", F.col("kyc_status"), "gmv_eur"),
     ]
-    out = parts[0]
+    rows = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows = rows.unionByName(p)
+    averaged = F.col("widget").isin(*AVERAGED_WIDGETS)
+    return rows.groupBy("widget", "label").agg(
+        F.when(averaged, F.avg("value")).otherwise(F.sum("value")).alias("value")
+    )
 
 
 def refresh_dashboard(m: Model, out_dir: str) -> DataFrame:
