@@ -242,3 +242,30 @@ w as (
 select b.* from bronze_listings b join l using (_load_id) join w using (rn)
 where cast(b.updated_at as timestamp) > w.mark
 """
+
+
+def _ingest_sql() -> str:
+    readable = "case when json_valid(body) then json_type(json_extract(body, '$.items')) = 'ARRAY' else false end"
+    cursors = {"users": "updated_at", "listings": "updated_at", "transactions": "updated_at",
+               "events": "occurred_at"}
+    maxima = " union all ".join(
+        f"""select feed, load_id, max(cast(json_extract_string(item, '$.{c}') as timestamp)) as run_max
+            from (select feed, load_id, unnest(json_extract(body, '$.items[*]')) as item
+                  from p where ok and feed = '{f}') i group by 1, 2"""
+        for f, c in cursors.items()
+    )
+    return f"""
+with p as (select *, coalesce({readable}, false) as ok from feed_pages),
+runs as (select feed, load_id, count(*) as pages, count(*) filter (where not ok) as bad_pages,
+                cast(coalesce(sum(case when ok then json_array_length(json_extract(body, '$.items')) end), 0)
+                     as bigint) as rows_loaded
+         from p group by 1, 2),
+m as ({maxima})
+select r.feed, r.load_id, r.pages, r.bad_pages, r.rows_loaded,
+       max(m.run_max) over (partition by r.feed order by r.load_id
+                            rows between unbounded preceding and current row) as watermark
+from runs r left join m using (feed, load_id)
+"""
+
+
+HOURLY_FEED_INGEST_SQL = _ingest_sql()

@@ -230,3 +230,23 @@ select load_id, before + pos as seq, json_extract_string(item, '$.transaction_id
        json_extract_string(item, '$.updated_at') as updated_at
 from items
 """
+
+INFERRED_SCHEMA_LOAD_SQL = f"""
+with p as (select load_id, body from feed_pages where feed = 'listings' and coalesce({_READABLE_SQL}, false)),
+i as (select load_id, unnest(json_extract(body, '$.items[*]')) as item from p)
+select json_extract_string(item, '$.listing_id') as listing_id,
+       json_extract_string(item, '$.seller_id') as seller_id,
+       json_extract_string(item, '$.title') as title,
+       json_extract_string(item, '$.category') as category,
+       json_extract_string(item, '$.subcategory') as subcategory,
+       json_extract_string(item, '$.brand') as brand,
+       json_extract_string(item, '$.condition') as condition,
+       cast(json_extract(item, '$.price_eur') as double) as price_eur,
+       json_extract_string(item, '$.city') as city,
+       json_extract_string(item, '$.status') as status,
+       json_extract_string(item, '$.created_at') as created_at,
+       json_extract_string(item, '$.updated_at') as updated_at,
+       json_extract_string(item, '$.shipping_option') as shipping_option,
+       load_id
+from i
+"""
