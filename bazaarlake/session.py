@@ -51,3 +51,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/bazaarlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings worth having on a large cluster. Adaptive execution re-plans
+# joins and shuffle sizes from run-time statistics (a join side that turns
+# out small is broadcast) and splits skewed join partitions, which covers hot
+# keys such as a dealer or scraper account; the cost-based optimizer uses the
+# column statistics that publishing gold computes.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.cbo.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+}
