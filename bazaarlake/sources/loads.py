@@ -14,6 +14,7 @@ see a half-written table and a write never overwrites what it reads.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,11 +69,13 @@ def commit_version(spark: SparkSession, df: DataFrame, table_root: str) -> str:
     """Write ``df`` as the next version of ``table_root`` and commit it.
 
     The data is written to a fresh folder first; the manifest row that
-    makes it current is appended only after the write succeeded.
+    makes it current is appended only after the write succeeded. Each
+    attempt writes its own folder, so an attempt that died before
+    committing is ignored and a retry does not collide with it.
     """
     cur = current_version(spark, table_root)
     version = 0 if cur is None else cur[0] + 1
-    path = f"{table_root}/v{version:06d}"
+    path = f"{table_root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     row = [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
     spark.createDataFrame(row, _MANIFEST).coalesce(1).write.mode("append").parquet(
