@@ -71,3 +71,20 @@ def test_inferred_schema_adds_late_field(spark, odd, tmp_path):
     assert dict(out.dtypes)["price_eur"] == "double"
     first = out.agg(F.min("load_id")).first()[0]
     assert out.filter((F.col("load_id") == first) & F.col("shipping_option").isNotNull()).count() == 0
+
+
+def test_keyset_pages_concatenate_to_the_ordered_feed(spark, small):
+    from bazaarlake import jobs
+    from bazaarlake.plans.staging import STG_USERS_SQL
+    from tests.conftest import duck_for
+
+    seen, after = [], None
+    while True:
+        page = jobs.keyset_page(spark, small, after=after, limit=25).collect()
+        seen += [(r.user_id, r.updated_at) for r in page]
+        if not page or not page[-1].has_more:
+            break
+        after = (page[-1].updated_at.strftime("%Y-%m-%dT%H:%M:%SZ"), page[-1].user_id)
+    want = duck_for(small).execute(
+        f"select user_id, updated_at from ({STG_USERS_SQL}) u order by updated_at, user_id").fetchall()
+    assert seen == [tuple(w) for w in want]
