@@ -389,7 +389,7 @@ def metric_query(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def incremental_fact_refresh(
-    spark: SparkSession, lake_dir: str, store_root: str | None = None, loads_per_step: int = 256
+    spark: SparkSession, lake_dir: str, store_root: str | None = None, loads_per_step: int = 512
 ) -> DataFrame:
     """Refresh the stored facts load by load and return fct_transactions;
     the stored fct_events is kept current the same way."""
@@ -398,7 +398,7 @@ def incremental_fact_refresh(
     return incremental.stored_fct_transactions(spark, root)
 
 
-def hourly_cycle_replay(spark: SparkSession, lake_dir: str, runs_per_cycle: int = 512) -> DataFrame:
+def hourly_cycle_replay(spark: SparkSession, lake_dir: str, runs_per_cycle: int = 1024) -> DataFrame:
     """Ingest and rebuild cycle by cycle; KPI totals after the last cycle."""
     return incremental.hourly_cycle_replay(
         spark, Lake(spark, lake_dir), work_dir(spark, "cycles"), runs_per_cycle

@@ -90,7 +90,7 @@ def _refresh_step(spark: SparkSession, lake: Lake, root: str, lo: int, hi: int)
     spark.createDataFrame([(hi,)], _PROGRESS).write.mode("append").parquet(f"{root}/_progress")
 
 
-def refresh_facts(spark: SparkSession, lake: Lake, root: str, loads_per_step: int = 256) -> None:
+def refresh_facts(spark: SparkSession, lake: Lake, root: str, loads_per_step: int = 512) -> None:
     """Apply every load not yet applied, in load order, ``loads_per_step``
     consecutive load ids at a time."""
     last = _last_applied(spark, root)
@@ -108,11 +108,15 @@ def stored_fct_events(spark: SparkSession, root: str) -> DataFrame:
     return loads.read_current(spark, f"{root}/fct_events")
 
 
-def hourly_cycle_replay(spark: SparkSession, source: Lake, work: str, runs_per_cycle: int = 512) -> DataFrame:
+def hourly_cycle_replay(spark: SparkSession, source: Lake, work: str, runs_per_cycle: int = 1024) -> DataFrame:
     """Replay ingest and build one cycle at a time: each cycle appends the
     next consecutive load runs of the four feeds to a bronze lake under
     ``work``, then rebuilds silver and gold from that lake and stores gold.
-    Returns the KPI totals over the gold stored by the last cycle."""
+    Returns the KPI totals over the gold stored by the last cycle.
+
+    Each cycle's runs are new to the replay lake and appended once, so they
+    are added as plain files with the load id as a column rather than one
+    folder per hourly run."""
     ids = sorted(
         {r._load_id for f in ("users", "listings", "transactions", "events")
          for r in source.feed(f).select("_load_id").distinct().collect()}
@@ -124,7 +128,7 @@ def hourly_cycle_replay(spark: SparkSession, source: Lake, work: str, runs_per_c
         for feed, table in [("users", "bronze_users"), ("listings", "bronze_listings"),
                             ("transactions", "bronze_transactions"), ("events", "bronze_events")]:
             rows = source.feed(feed).filter(F.col("_load_id").between(lo, hi))
-            loads.append_load(rows, f"{lake_dir}/{table}.parquet")
+            rows.write.mode("append").parquet(f"{lake_dir}/{table}.parquet")
         m = Model(Lake(spark, lake_dir))
         for name in ("dim_users", "dim_listings", "fct_transactions", "fct_events"):
             loads.commit_version(spark, getattr(m, name), f"{gold_dir}/{name}")
