@@ -11,7 +11,6 @@ from bazaarlake.plans.staging import (
     STG_LISTINGS_SQL,
     STG_TRANSACTIONS_SQL,
     STG_USERS_SQL,
-    TYPED_LISTINGS_SQL,
     typed_listings,
 )
 from bazaarlake.schemas import LISTING_COLUMNS
@@ -87,12 +86,3 @@ SILVER_EVENTS_SQL = f"""
 select event_id, event_type, listing_id, user_id, session_id, occurred_at
 from ({STG_EVENTS_SQL}) s
 """
-
-__all__ = [
-    "TYPED_LISTINGS_SQL",
-    "listings_current",
-    "listing_price_history",
-    "silver_users",
-    "silver_transactions",
-    "silver_events",
-]
