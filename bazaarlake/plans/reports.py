@@ -216,13 +216,13 @@ def scraper_traffic_share(m: Model, k: int = 10) -> DataFrame:
     )
 
 
-def approx_unique_users_by_day(m: Model, rsd: float = 0.01) -> DataFrame:
-    """Distinct active users per day and event type by HyperLogLog++ sketch:
-    one fixed-size sketch per group instead of a shuffle of distinct
-    (group, user) pairs."""
+def approx_unique_users_by_day(m: Model, lg_k: int = 14) -> DataFrame:
+    """Distinct active users per day and event type from HLL sketches: one
+    fixed-size, mergeable sketch per group (about 0.8% standard error at
+    the default size) instead of a shuffle of distinct (group, user) pairs."""
     ev = m.events.filter(F.col("user_id").isNotNull())
     return ev.groupBy(to_day("occurred_at").alias("event_date"), "event_type").agg(
-        F.approx_count_distinct("user_id", rsd).alias("users_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("users_approx")
     )
 
 
