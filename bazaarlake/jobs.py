@@ -355,6 +355,18 @@ def publish_gold_tables(spark: SparkSession, lake_dir: str, database: str = "gol
     return build.publish_gold_tables(spark, Model.at(spark, lake_dir), work_dir(spark, "gold"), database)
 
 
+def external_table_scan(spark: SparkSession, lake_dir: str, database: str = "bronze") -> DataFrame:
+    """Register the bronze locations and scan the listings feed by name."""
+    catalog.register_bronze(spark, lake_dir, database, f"{work_dir(spark, 'catalog')}/{database}.db")
+    return spark.table(f"{database}.listings")
+
+
+def widget_rollup(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The nine widgets' values computed straight from the six datasets."""
+    m = Model.at(spark, lake_dir)
+    return dashboard.widget_values({name: build(m) for name, build in dashboard.DATASETS.items()})
+
+
 def column_statistics(spark: SparkSession, lake_dir: str) -> DataFrame:
     return build.gold_column_statistics(Model.at(spark, lake_dir))
 
@@ -368,11 +380,20 @@ def checked_build(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def listings_scd2(spark: SparkSession, lake_dir: str, store_root: str | None = None) -> DataFrame:
     """Fold every full extract into the stored listing history."""
+    return history.history_rows(_folded(spark, lake_dir, store_root))
+
+
+def _folded(spark: SparkSession, lake_dir: str, store_root: str | None) -> DataFrame:
     return history.fold_extracts(
         spark, Lake(spark, lake_dir).extracts(), store_root or work_dir(spark, "listings_scd2")
     )
 
 
+def scd2_hard_deletes(spark: SparkSession, lake_dir: str, store_root: str | None = None) -> DataFrame:
+    """Stored versions closed because the listing vanished from an extract."""
+    return history.hard_deletes(_folded(spark, lake_dir, store_root))
+
+
 def listings_as_of_snapshot(
     spark: SparkSession, lake_dir: str, as_of: str = DEFAULT_AS_OF, store_root: str | None = None
 ) -> DataFrame:

@@ -171,7 +171,9 @@ def test_snapshot_history(spark, lake):
         ("l4", ts(15, "21:00"), None),
     ]
     again = jobs.listings_scd2(spark, lake, root).collect()
-    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+    assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, rows), key=repr)
+    gone = sorted((r.listing_id, r.valid_to) for r in jobs.scd2_hard_deletes(spark, lake, root).collect())
+    assert gone == [("l1", ts(16, "14:00")), ("l2", ts(15, "22:00")), ("l3", ts(16, "14:00"))]
 
 
 def test_empty_extract_needs_permission(spark, lake):
