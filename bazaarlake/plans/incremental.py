@@ -7,12 +7,15 @@ whose transaction or event appears in those loads, or whose listing changed
 in them, are recomputed; the rest are carried over. Latest-wins is
 order-independent, so the stored facts after the last load equal a full
 rebuild whatever the step size. The last applied load id is recorded after
-each step, so a stopped refresh resumes from the next load.
+each step together with the new folders of all stores, so a stopped
+refresh resumes from the next load.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,22 +27,27 @@ from bazaarlake.plans.staging import typed_events, typed_listings, typed_transac
 from bazaarlake.schemas import LISTING_COLUMNS
 from bazaarlake.sources import loads
 
-_PROGRESS = T.StructType([T.StructField("last_load_id", T.LongType())])
+_STORES = ["listings", "transactions", "events", "fct_transactions", "fct_events"]
+
+# One row per applied step: the last load id it covers and the folder of
+# each store after it. Appending the row commits all five stores at once.
+_STEPS = T.StructType(
+    [T.StructField("step", T.LongType()), T.StructField("last_load_id", T.LongType())]
+    + [T.StructField(name, T.StringType()) for name in _STORES]
+)
 
 
-def _last_applied(spark: SparkSession, root: str) -> int:
+def _last_step(spark: SparkSession, root: str):
     try:
-        v = spark.read.schema(_PROGRESS).parquet(f"{root}/_progress").agg(F.max("last_load_id")).first()[0]
+        return spark.read.schema(_STEPS).parquet(f"{root}/_steps").orderBy(F.col("step").desc()).first()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return -1
+            return None
         raise
-    return -1 if v is None else int(v)
 
 
-def _stored(spark: SparkSession, root: str, name: str, empty: DataFrame) -> DataFrame:
-    cur = loads.current_version(spark, f"{root}/{name}")
-    return empty if cur is None else spark.read.schema(empty.schema).parquet(cur[1])
+def _stored(spark: SparkSession, step, name: str, empty: DataFrame) -> DataFrame:
+    return empty if step is None else spark.read.schema(empty.schema).parquet(step[name])
 
 
 def _load_ids(lake: Lake) -> list[int]:
@@ -52,7 +60,7 @@ def _load_ids(lake: Lake) -> list[int]:
     return [r._load_id for r in ids.collect()]
 
 
-def _refresh_step(spark: SparkSession, lake: Lake, root: str, lo: int, hi: int) -> None:
+def _refresh_step(spark: SparkSession, lake: Lake, root: str, prev, lo: int, hi: int):
     def batch(df: DataFrame) -> DataFrame:
         return df.filter(F.col("_load_id").between(lo, hi))
 
@@ -61,13 +69,13 @@ def _refresh_step(spark: SparkSession, lake: Lake, root: str, lo: int, hi: int)
     be = typed_events(batch(lake.events()))
 
     listings = latest_per_key(
-        _stored(spark, root, "listings", bl.limit(0)).unionByName(bl), ["listing_id"], ["updated_at", "_load_id"]
+        _stored(spark, prev, "listings", bl.limit(0)).unionByName(bl), ["listing_id"], ["updated_at", "_load_id"]
     )
     sales = latest_per_key(
-        _stored(spark, root, "transactions", bt.limit(0)).unionByName(bt), ["transaction_id"], ["_load_id"]
+        _stored(spark, prev, "transactions", bt.limit(0)).unionByName(bt), ["transaction_id"], ["_load_id"]
     )
     events = latest_per_key(
-        _stored(spark, root, "events", be.limit(0)).unionByName(be), ["event_id"], ["_load_id"]
+        _stored(spark, prev, "events", be.limit(0)).unionByName(be), ["event_id"], ["_load_id"]
     )
     current = listings.select(*LISTING_COLUMNS)
     changed = bl.select("listing_id").distinct()
@@ -79,33 +87,41 @@ def _refresh_step(spark: SparkSession, lake: Lake, root: str, lo: int, hi: int)
 
     t_new = gold.fct_transactions(touched(sales, "transaction_id", bt).drop("_load_id"), current)
     e_new = gold.fct_events(touched(events, "event_id", be).drop("_load_id"), current)
-    old_t = _stored(spark, root, "fct_transactions", t_new.limit(0))
-    old_e = _stored(spark, root, "fct_events", e_new.limit(0))
+    old_t = _stored(spark, prev, "fct_transactions", t_new.limit(0))
+    old_e = _stored(spark, prev, "fct_events", e_new.limit(0))
     fct_t = old_t.join(t_new.select("transaction_id"), "transaction_id", "left_anti").unionByName(t_new)
     fct_e = old_e.join(e_new.select("event_id"), "event_id", "left_anti").unionByName(e_new)
 
+    step = 0 if prev is None else prev.step + 1
+    paths = {}
     for name, df in [("listings", listings), ("transactions", sales), ("events", events),
                      ("fct_transactions", fct_t), ("fct_events", fct_e)]:
-        loads.commit_version(spark, df, f"{root}/{name}")
-    spark.createDataFrame([(hi,)], _PROGRESS).write.mode("append").parquet(f"{root}/_progress")
+        paths[name] = f"{root}/{name}/s{step:06d}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(paths[name])
+    row = (step, hi, *[paths[n] for n in _STORES])
+    spark.createDataFrame([row], _STEPS).coalesce(1).write.mode("append").parquet(f"{root}/_steps")
+    return Row(**dict(zip(_STEPS.fieldNames(), row)))
 
 
 def refresh_facts(spark: SparkSession, lake: Lake, root: str, loads_per_step: int = 512) -> None:
     """Apply every load not yet applied, in load order, ``loads_per_step``
-    consecutive load ids at a time."""
-    last = _last_applied(spark, root)
+    consecutive load ids at a time. Each step writes new folders for the five
+    stores and commits them together with one manifest row, so a step that
+    stops half-way is simply applied again."""
+    prev = _last_step(spark, root)
+    last = -1 if prev is None else prev.last_load_id
     pending = [i for i in _load_ids(lake) if i > last]
     for i in range(0, len(pending), loads_per_step):
         chunk = pending[i:i + loads_per_step]
-        _refresh_step(spark, lake, root, chunk[0], chunk[-1])
+        prev = _refresh_step(spark, lake, root, prev, chunk[0], chunk[-1])
 
 
 def stored_fct_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return loads.read_current(spark, f"{root}/fct_transactions")
+    return spark.read.parquet(_last_step(spark, root)["fct_transactions"])
 
 
 def stored_fct_events(spark: SparkSession, root: str) -> DataFrame:
-    return loads.read_current(spark, f"{root}/fct_events")
+    return spark.read.parquet(_last_step(spark, root)["fct_events"])
 
 
 def hourly_cycle_replay(spark: SparkSession, source: Lake, work: str, runs_per_cycle: int = 1024) -> DataFrame:
