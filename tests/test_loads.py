@@ -99,3 +99,13 @@ def test_snapshot_laws(spark, tmp_path):
     snap = jobs.listings_as_of_snapshot(spark, sf, when, str(tmp_path / "scd2"))
     keys = {r.listing_id for r in snap.collect()}
     assert keys == {r.listing_id for r in extracts.filter(F.col("_load_id") == first).select("listing_id").collect()}
+
+
+def test_snapshot_fold_equals_state_machine(spark, odd, tmp_path):
+    from bazaarlake.plans import history
+
+    root = str(tmp_path / "fold")
+    con = duck_for(odd)
+    assert_same(jobs.listings_scd2(spark, odd, root), con, history.LISTINGS_SCD2_SQL)
+    assert_same(jobs.scd2_hard_deletes(spark, odd, root), con, history.SCD2_HARD_DELETES_SQL)
+    assert_same(jobs.listings_as_of_snapshot(spark, odd, store_root=root), con, history.LISTINGS_AS_OF_SNAPSHOT_SQL)
