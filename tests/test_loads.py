@@ -109,3 +109,18 @@ def test_snapshot_fold_equals_state_machine(spark, odd, tmp_path):
     assert_same(jobs.listings_scd2(spark, odd, root), con, history.LISTINGS_SCD2_SQL)
     assert_same(jobs.scd2_hard_deletes(spark, odd, root), con, history.SCD2_HARD_DELETES_SQL)
     assert_same(jobs.listings_as_of_snapshot(spark, odd, store_root=root), con, history.LISTINGS_AS_OF_SNAPSHOT_SQL)
+
+
+def test_ingest_resumes_after_a_stop(spark, odd, tmp_path):
+    """A first run that saw only the earliest runs, then a run over all
+    pages, gives the same bronze rows as one run over all pages."""
+    all_pages = Lake(spark, odd).pages()
+    first_runs = all_pages.agg(F.min("load_id")).first()[0]
+    resumed, clean = str(tmp_path / "resumed"), str(tmp_path / "clean")
+    loads.hourly_feed_ingest(spark, all_pages.filter(F.col("load_id") == first_runs), resumed)
+    loads.hourly_feed_ingest(spark, all_pages, resumed)
+    loads.hourly_feed_ingest(spark, all_pages, clean)
+    for f in ("users", "listings", "transactions", "events"):
+        a = loads.read_bronze(spark, f"{resumed}/bronze_{f}.parquet", f).collect()
+        b = loads.read_bronze(spark, f"{clean}/bronze_{f}.parquet", f).collect()
+        assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
