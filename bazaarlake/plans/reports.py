@@ -18,6 +18,7 @@ from bazaarlake.functions.expressions import hour_start, hourly_session_id, perc
 from bazaarlake.plans.gold import DIM_LISTINGS_SQL, DIM_USERS_SQL, FCT_EVENTS_SQL, FCT_TRANSACTIONS_SQL
 from bazaarlake.plans.model import Model
 from bazaarlake.plans.silver import LISTING_PRICE_HISTORY_SQL, LISTINGS_CURRENT_SQL, SILVER_EVENTS_SQL, SILVER_TRANSACTIONS_SQL
+from bazaarlake.plans.staging import STG_LISTINGS_SQL
 
 
 def _ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
@@ -367,3 +368,48 @@ select cast(row_number() over (order by events desc, user_id) as integer) as ran
        100.0 * events / (select count(*) from e) as share_pct
 from u order by rank limit 10
 """
+
+
+def daily_active_listings(m: Model) -> DataFrame:
+    """Listings active at the end of each calendar day (their state as of
+    the following midnight is exactly 'active'), every day from the first
+    to the last listing change.
+
+    Each active validity interval adds +1 on its first day and -1 on the
+    day after its last; the deltas are summed per day (map-side first) and a
+    running sum over one row per day gives the level. The work grows with
+    the number of versions, not with listings times days.
+    """
+    h = m.listing_price_history
+    day_of = to_day("valid_from")
+    bounds = h.agg(F.min(day_of).alias("lo"), F.max(day_of).alias("hi"))
+    act = h.filter(F.col("status") == "active").crossJoin(bounds)
+
+    def at_midnight(c):
+        return F.col(c) == F.date_trunc("day", F.col(c))
+
+    first = F.when(at_midnight("valid_from"), F.date_sub(to_day("valid_from"), 1)).otherwise(to_day("valid_from"))
+    last = F.when(F.col("valid_to").isNull(), F.col("hi")).when(
+        at_midnight("valid_to"), F.date_sub(to_day("valid_to"), 2)
+    ).otherwise(F.date_sub(to_day("valid_to"), 1))
+    spans = act.select(F.greatest(first, F.col("lo")).alias("d0"), F.least(last, F.col("hi")).alias("d1"), "hi")
+    spans = spans.filter(F.col("d0") <= F.col("d1"))
+    deltas = spans.select(F.col("d0").alias("day"), F.lit(1).alias("delta")).unionByName(
+        spans.filter(F.col("d1") < F.col("hi")).select(F.date_add("d1", 1).alias("day"), F.lit(-1).alias("delta"))
+    ).groupBy("day").agg(F.sum("delta").alias("delta"))
+    calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return calendar.join(deltas, "day", "left").select(
+        "day", F.sum(F.coalesce("delta", F.lit(0))).over(w).cast("bigint").alias("active_listings")
+    )
+
+
+DAILY_ACTIVE_LISTINGS_SQL = f"""
+with v as ({STG_LISTINGS_SQL}),
+cal as (select cast(unnest(generate_series(min(cast(updated_at as date)), max(cast(updated_at as date)),
+                                            interval 1 day)) as date) as day from v),
+s as (select c.day, v.listing_id, v.status from cal c join v on v.updated_at <= c.day + interval 1 day
+      qualify row_number() over (partition by c.day, v.listing_id order by v.updated_at desc, v._load_id desc) = 1)
+select cal.day, count(s.listing_id) filter (where s.status = 'active') as active_listings
+from cal left join s on s.day = cal.day group by cal.day
+"""

@@ -22,6 +22,7 @@ CASES = {
     "session_summary": reports.SESSION_SUMMARY_SQL,
     "conversion_by_city_brand": reports.CONVERSION_BY_CITY_BRAND_SQL,
     "scraper_traffic_share": reports.SCRAPER_TRAFFIC_SHARE_SQL,
+    "daily_active_listings": reports.DAILY_ACTIVE_LISTINGS_SQL,
     "listing_state_as_of": lookups.LISTING_STATE_AS_OF_SQL,
     "active_extract": lookups.ACTIVE_EXTRACT_SQL,
     "entity_counts_as_of": lookups.ENTITY_COUNTS_AS_OF_SQL,
