@@ -192,6 +192,10 @@ def approx_median_hours_to_sell(spark: SparkSession, lake_dir: str) -> DataFrame
     return reports.approx_median_hours_to_sell(Model.at(spark, lake_dir))
 
 
+def conversion_by_price_band(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return reports.conversion_by_price_band(Model.at(spark, lake_dir))
+
+
 def daily_active_listings(spark: SparkSession, lake_dir: str) -> DataFrame:
     return reports.daily_active_listings(Model.at(spark, lake_dir))
 

@@ -413,3 +413,50 @@ s as (select c.day, v.listing_id, v.status from cal c join v on v.updated_at <=
 select cal.day, count(s.listing_id) filter (where s.status = 'active') as active_listings
 from cal left join s on s.day = cal.day group by cal.day
 """
+
+
+# Asking-price bands in euro: lower bounds, each band running to the next.
+PRICE_BAND_BOUNDS = [0, 10, 25, 50, 100, 250]
+
+
+def price_band(price) -> Column:
+    """Band label of an asking price, such as '25-50' or '250+'; null for a
+    null price."""
+    c = F.col(price) if isinstance(price, str) else price
+    expr = F.lit(None).cast("string")
+    bounds = PRICE_BAND_BOUNDS
+    for lo, hi in reversed(list(zip(bounds, bounds[1:] + [None]))):
+        label = f"{lo}+" if hi is None else f"{lo}-{hi}"
+        expr = F.when(c >= F.lit(lo), F.lit(label)).otherwise(expr) if hi is None else F.when(
+            (c >= F.lit(lo)) & (c < F.lit(hi)), F.lit(label)
+        ).otherwise(expr)
+    return expr
+
+
+def conversion_by_price_band(m: Model) -> DataFrame:
+    """Listings, sales conversion and time on market per category and
+    asking-price band of the current price."""
+    d = m.dim_listings
+    return d.groupBy("category", price_band("current_price_eur").alias("price_band")).agg(
+        F.count(F.lit(1)).alias("listing_count"),
+        F.count_if(F.col("status") == "sold").alias("sold_listings"),
+        percent(F.count_if(F.col("status") == "sold"), F.count(F.lit(1))).alias("conversion_pct"),
+        F.avg("hours_on_market").alias("avg_hours_on_market"),
+    )
+
+
+CONVERSION_BY_PRICE_BAND_SQL = f"""
+select category,
+       case when current_price_eur is null then null
+            when current_price_eur >= 250 then '250+'
+            when current_price_eur >= 100 then '100-250'
+            when current_price_eur >= 50 then '50-100'
+            when current_price_eur >= 25 then '25-50'
+            when current_price_eur >= 10 then '10-25'
+            when current_price_eur >= 0 then '0-10' end as price_band,
+       count(*) as listing_count,
+       count(*) filter (where status = 'sold') as sold_listings,
+       100.0 * count(*) filter (where status = 'sold') / count(*) as conversion_pct,
+       avg(hours_on_market) as avg_hours_on_market
+from ({DIM_LISTINGS_SQL}) d group by all
+"""

@@ -24,7 +24,7 @@ LAZY_JOBS = [
     "events_in_window", "sales_from_listings", "fee_audit", "keyset_page", "source_freshness",
     "check_unique", "check_not_null", "check_accepted_values", "check_relationships",
     "orphan_report", "duplicate_delivery_report", "late_arrival_report", "bad_page_quarantine",
-    "feed_page_scan", "column_statistics", "metric_query", "daily_active_listings",
+    "feed_page_scan", "column_statistics", "metric_query", "daily_active_listings", "conversion_by_price_band",
 ]
 
 

@@ -23,6 +23,7 @@ CASES = {
     "conversion_by_city_brand": reports.CONVERSION_BY_CITY_BRAND_SQL,
     "scraper_traffic_share": reports.SCRAPER_TRAFFIC_SHARE_SQL,
     "daily_active_listings": reports.DAILY_ACTIVE_LISTINGS_SQL,
+    "conversion_by_price_band": reports.CONVERSION_BY_PRICE_BAND_SQL,
     "listing_state_as_of": lookups.LISTING_STATE_AS_OF_SQL,
     "active_extract": lookups.ACTIVE_EXTRACT_SQL,
     "entity_counts_as_of": lookups.ENTITY_COUNTS_AS_OF_SQL,
