@@ -3,6 +3,18 @@ result as a DataFrame (lazy unless the job has to write state first).
 
 The lake folder holds the bronze tables described in ``bazaarlake.lake``.
 Jobs with a time parameter take it as ISO text; their defaults are noted.
+Each job delegates to the like-named function of a ``plans`` or ``sources``
+module, whose docstring says what it computes and how it is planned:
+staging and silver tables (``plans.staging``, ``plans.silver``), the star
+schema (``plans.gold``), metric views and dashboard datasets
+(``plans.views``, ``plans.dashboard``), reports (``plans.reports``),
+point-in-time lookups, paging and freshness (``plans.lookups``), checks and
+audits (``plans.audits``), raw pages and loads (``sources.pages``,
+``sources.loads``), catalog publishing and the checked build
+(``sources.catalog``, ``plans.build``), snapshot history
+(``plans.history``) and load-by-load maintenance (``plans.incremental``).
+Stateful jobs write under a new folder below ``spark.checkpoint.dir``
+unless a folder is passed in.
 """
 
 from __future__ import annotations
