@@ -337,8 +337,11 @@ def replace_load(spark: SparkSession, lake_dir: str, table_root: str | None = No
     lake = Lake(spark, lake_dir)
     root = table_root or work_dir(spark, "listings_full")
     extracts = lake.extracts()
+    cur = loads.current_version(spark, root)
+    version = 0 if cur is None else cur[0] + 1
     for (load_id,) in extracts.select("_load_id").distinct().orderBy("_load_id").collect():
-        loads.replace_load(spark, extracts.filter(F.col("_load_id") == load_id), root)
+        loads.replace_load(spark, extracts.filter(F.col("_load_id") == load_id), root, version)
+        version += 1
     return loads.read_current(spark, root, bronze_schema("listings"))
 
 

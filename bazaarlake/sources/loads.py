@@ -65,16 +65,18 @@ def current_version(spark: SparkSession, table_root: str) -> tuple[int, str] | N
     return (row.version, row.path) if row else None
 
 
-def commit_version(spark: SparkSession, df: DataFrame, table_root: str) -> str:
+def commit_version(spark: SparkSession, df: DataFrame, table_root: str, version: int | None = None) -> str:
     """Write ``df`` as the next version of ``table_root`` and commit it.
 
     The data is written to a fresh folder first; the manifest row that
-    makes it current is appended only after the write succeeded. Each
+    makes it current is appended only after the write succeeded. A caller
+    that commits several versions in a row may pass the next ``version``. Each
     attempt writes its own folder, so an attempt that died before
     committing is ignored and a retry does not collide with it.
     """
-    cur = current_version(spark, table_root)
-    version = 0 if cur is None else cur[0] + 1
+    if version is None:
+        cur = current_version(spark, table_root)
+        version = 0 if cur is None else cur[0] + 1
     path = f"{table_root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     row = [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
@@ -92,9 +94,11 @@ def read_current(spark: SparkSession, table_root: str, schema: T.StructType | No
     return reader.parquet(cur[1])
 
 
-def replace_load(spark: SparkSession, extract: DataFrame, table_root: str) -> str:
+def replace_load(
+    spark: SparkSession, extract: DataFrame, table_root: str, version: int | None = None
+) -> str:
     """Replace the whole table with ``extract`` as a new committed version."""
-    return commit_version(spark, extract, table_root)
+    return commit_version(spark, extract, table_root, version)
 
 
 # Watermark loads.

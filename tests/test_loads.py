@@ -124,3 +124,11 @@ def test_ingest_resumes_after_a_stop(spark, odd, tmp_path):
         a = loads.read_bronze(spark, f"{resumed}/bronze_{f}.parquet", f).collect()
         b = loads.read_bronze(spark, f"{clean}/bronze_{f}.parquet", f).collect()
         assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_watermark_lookback_readmits_late_rows(spark, odd, tmp_path):
+    src = Lake(spark, odd).listings()
+    strict = loads.watermark_load(spark, src, "listings", str(tmp_path / "a"), "2026-08-15T00:00:00Z").count()
+    wide = loads.watermark_load(spark, src, "listings", str(tmp_path / "b"), "2026-08-15T00:00:00Z",
+                                lookback_seconds=10 ** 9).count()
+    assert strict < wide == src.filter(F.col("updated_at") > "2026-08-15T00:00:00Z").count()
