@@ -161,22 +161,24 @@ def train(labelled: DataFrame, model: bytes, rows_per_language: int = 200, words
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Language of each row of ``docs``: doc_id, lang_pred, score.
+    """The columns of ``docs`` but text, and lang_pred and score.
 
     ``score`` is the posterior probability of the predicted language among the
     learned ones. Null texts, texts without letters and all texts under a model
-    without languages are ``und`` with score 0. Only doc_id and text are read;
-    repeated rows each keep a row.
+    without languages are ``und`` with score 0. Repeated rows each keep a row.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.pieces, model.chances))
+    docs = docs.drop("lang_pred", "score")
+    kept = [c for c in docs.columns if c != "text"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = LanguageModel(*shared.value)
         for part in text_slices(batches, "text", 2 << 20):
             names, scores = learned.predict(part.column("text")) if learned.languages else (["und"] * part.num_rows, np.zeros(part.num_rows))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(names, pa.string()), pa.array(scores)], [*kept, "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, lang_pred string, score double")
+    schema = docs.select(*kept).schema.add("lang_pred", "string").add("score", "double")
+    return docs.mapInArrow(rows, schema)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -188,4 +190,4 @@ def document_languages(spark: SparkSession, folder: str, model_file: str | None
     """Language of all documents, learned from the labelled ones that are not held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     model = train(docs.where(F.crc32(F.col("doc_id").cast("string")) % 3 != 1), read_model(model_file))
-    return identify(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+    return identify(docs.select("doc_id", "text"), model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")

@@ -66,8 +66,9 @@ def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Per document: the key of its set, the set's size, prefix and histogram."""
+    """The columns of ``docs`` but text, and the key of each text's set, the set's size, prefix and histogram."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
+    kept = [c for c in docs.columns if c != "text"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -81,15 +82,17 @@ def _prefixes(docs: DataFrame, width: int, percent: int, levels: np.ndarray) ->
                 prefixes.append(found[np.argsort(level, kind="stable")[:keep]].view(np.int64))
                 bars.append(np.bincount((found >> np.uint64(60)).astype(np.int64), minlength=RANGES))
             ends = np.cumsum([0, *map(len, prefixes)])
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": part.column("doc_id"),
+            yield pa.RecordBatch.from_pydict({c: part.column(c) for c in kept} | {
                 "key": pa.array(keys, pa.binary()),
                 "n": pa.array(sizes, pa.int64()),
                 "prefix": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes))),
                 "bars": pa.ListArray.from_arrays(pa.array(np.arange(len(bars) + 1) * RANGES, pa.int32()), pa.array(np.concatenate(bars).astype(np.int32))),
             })
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, key binary, n long, prefix array<long>, bars array<int>")
+    schema = docs.select(*kept).schema
+    for name, kind in (("key", "binary"), ("n", "long"), ("prefix", "array<long>"), ("bars", "array<int>")):
+        schema = schema.add(name, kind)
+    return docs.mapInArrow(rows, schema)
 
 
 def _sets(docs: DataFrame, width: int, wanted: DataFrame) -> DataFrame:
@@ -144,16 +147,17 @@ def _plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` with the group of near copies it belongs to.
 
-    ``docs`` needs columns doc_id and text; others are ignored. The result has
-    doc_id, n_shingles (size of the document's set) and component_id, the
-    smallest doc_id reachable over links, itself included. Words are runs of
+    ``docs`` has columns doc_id and text, and possibly row_id, which is passed on.
+    The result has doc_id, n_shingles (size of the document's set) and component_id, the
+    smallest doc_id reachable over links, itself included, and group_key, which
+    names the group (null for texts without words). Words are runs of
     non-space characters with A-Z lower-cased; a text of fewer than ``width``
     words has one shingle, its whole sequence. A null text or one without words
     has none and links with nothing. Repeated rows each keep a row. A row with a
     null doc_id takes part, but gives its group no id.
     """
     shelf = Shelf(spark, "near-duplicates")
-    rows = shelf.put(_prefixes(docs, width, percent, _frequency_levels(docs, width)))
+    rows = shelf.put(_prefixes(docs.withColumn("doc_id", F.col("doc_id").cast("long")), width, percent, _frequency_levels(docs, width)))
     classes = shelf.put(
         rows.where("n > 0").groupBy("key")
         .agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("n", "prefix", "bars")).alias("s"))
@@ -183,8 +187,22 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     groups = components(shelf, links)
 
     named = classes.select("key", "doc_id").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    named = named.join(named.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("key", "component_id")
-    return rows.join(named, "key", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = named.join(named.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("key", "component_id", F.col("root").alias("group_key"))
+    passed = [c for c in docs.columns if c == "row_id"]
+    return rows.join(named, "key", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "group_key", *passed)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near copies: the one with the smallest doc_id.
+
+    Documents without words all stay, but rows that repeat both doc_id and text
+    become one.
+    """
+    row_id = F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text"))
+    groups = near_duplicates(spark, docs.select("doc_id", "text", row_id.alias("row_id")), width, percent)
+    first = groups.where("group_key is not null").groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"].alias("row_id"))
+    kept = first.select("row_id").unionByName(groups.where("group_key is null").select("row_id"))
+    return docs.withColumn("_row_id", row_id).join(kept.withColumnRenamed("row_id", "_row_id"), "_row_id", "left_semi").dropDuplicates(["_row_id"]).select(*docs.columns)
 
 
 def _class_sets(docs: DataFrame, width: int, classes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -194,4 +212,4 @@ def _class_sets(docs: DataFrame, width: int, classes: DataFrame, pairs: DataFram
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Near copies among all documents: four-word shingles, similarity 0.85."""
-    return near_duplicates(spark, spark.read.parquet(f"{folder}/documents.parquet"), width=4, percent=85)
+    return near_duplicates(spark, spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), width=4, percent=85).drop("group_key")
