@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bazaarlake.llm.hashing import shingle_sets, text_slices
 from bazaarlake.llm.tables import Shelf, components
@@ -89,10 +90,8 @@ def _prefixes(docs: DataFrame, width: int, percent: int, levels: np.ndarray) ->
                 "bars": pa.ListArray.from_arrays(pa.array(np.arange(len(bars) + 1) * RANGES, pa.int32()), pa.array(np.concatenate(bars).astype(np.int32))),
             })
 
-    schema = docs.select(*kept).schema
-    for name, kind in (("key", "binary"), ("n", "long"), ("prefix", "array<long>"), ("bars", "array<int>")):
-        schema = schema.add(name, kind)
-    return docs.mapInArrow(rows, schema)
+    added = StructType.fromDDL("key binary, n long, prefix array<long>, bars array<int>")
+    return docs.mapInArrow(rows, StructType([*docs.select(*kept).schema, *added]))
 
 
 def _sets(docs: DataFrame, width: int, wanted: DataFrame) -> DataFrame:
