@@ -21,12 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlake.llm.hashing import text_slices, windows, word_hashes
-from bazaarlake.llm.tables import Shelf
+from bazaarlake.llm.tables import Shelf, bitmap, in_bitmap
 
 MASKS = ["11101110101", "11011010111", "10110111011"]  # 1: the word counts, 0: any word will do
 SPAN = len(MASKS[0])
 CONTEXT = 40  # words kept on both sides of a hit
-BITS = 1 << 24  # size of the bitmap: 2 MB for any benchmark
 
 
 def _masked(words: np.ndarray) -> Iterator[np.ndarray]:
@@ -52,19 +51,9 @@ def _benchmark_windows(items: DataFrame) -> DataFrame:
     return items.select(F.col("item_id").cast("long"), "text").mapInArrow(rows, "item_id long, item binary, item_words binary, windows array<struct<hash:long,item_at:long>>")
 
 
-def _bitmap(hashes: DataFrame) -> np.ndarray:
-    """BITS bits, set where a hash of the column ``hash`` falls."""
-    bit = F.expr(f"pmod(hash, {BITS}) + 1")
-    found = hashes.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    bitmap = np.zeros((BITS // 32768, 4096), np.uint8)
-    for bucket, bits in found.collect():
-        bitmap[bucket - 1] = np.frombuffer(bits, np.uint8)
-    return bitmap.reshape(-1)
-
-
-def _suspect_regions(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
+def _suspect_regions(docs: DataFrame, known: np.ndarray) -> DataFrame:
     """Stretches of documents around windows that the bitmap knows."""
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -73,8 +62,7 @@ def _suspect_regions(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
             ids, out = part.column("doc_id").to_pylist(), []
             places, hashes = [], []
             for of in _masked(words):
-                bit = (of % np.uint64(BITS)).astype(np.int64)
-                hit = np.flatnonzero((known[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1)
+                hit = np.flatnonzero(in_bitmap(known, of.view(np.int64)))
                 places.append(hit)
                 hashes.append(of[hit])
             at, found = np.concatenate(places), np.concatenate(hashes).view(np.int64)
@@ -132,7 +120,7 @@ def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min
     shelf = Shelf(spark, "decontamination")
     items = shelf.put(_benchmark_windows(benchmark))
     item_windows = items.select("item", F.inline("windows")).distinct()
-    regions = shelf.put(_suspect_regions(docs, _bitmap(item_windows)))
+    regions = shelf.put(_suspect_regions(docs, bitmap(item_windows, "hash")))
     contents = regions.select("region", "words").dropDuplicates(["region"])
     hits = regions.dropDuplicates(["region"]).select("region", F.inline("hits")).distinct()
     pairs = hits.join(item_windows, "hash").select("region", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()

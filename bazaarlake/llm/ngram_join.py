@@ -12,10 +12,11 @@ documents without comparing all pairs:
   candidates before any set is read;
 * each remaining pair is compared once, on its whole sets.
 
-A shingle that very many classes share is first handled in linear time: each
-class is compared with its neighbour by size and with the smallest class. The
-links found join classes into groups, and only pairs across two groups are left
-to compare, so a large group of near copies never expands into all its pairs.
+Shingles that very many classes share are first handled in linear time: each
+class is compared with its neighbour by size, then with a few neighbours in
+random orders. The links found join classes into groups, and only pairs across
+two groups are left to compare, so that a large group of near copies does not
+expand into all its pairs.
 """
 
 from __future__ import annotations
@@ -25,15 +26,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bazaarlake.llm.hashing import shingle_sets, text_slices
-from bazaarlake.llm.tables import Shelf, components
+from bazaarlake.llm.tables import Shelf, bitmap, components, in_bitmap
 
 COUNTERS = 1 << 20  # counters for the frequency order; any order gives the same links
 COUNTER_ROWS = 16  # rows that hold them
+NEIGHBOURS = 8  # classes that each one is compared with in a turn of linear cost
 RANGES = 16  # bars of a set's histogram by hash
 
 
@@ -95,18 +98,18 @@ def _prefixes(docs: DataFrame, width: int, percent: int, levels: np.ndarray) ->
 
 
 def _sets(docs: DataFrame, width: int, wanted: DataFrame) -> DataFrame:
-    """The whole shingle set of each wanted key, once."""
+    """The whole shingle sets of all documents in ``wanted`` (and of few others), with their keys."""
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap(wanted.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id")), "doc_id"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
-            sets = [x.tobytes() for x in shingle_sets(part.column("text"), width)]
-            keys = [hashlib.blake2b(x, digest_size=16).digest() for x in sets]
-            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "key": pa.array(keys, pa.binary()), "shingles": pa.array(sets, pa.binary())})
+        for batch in batches:
+            ids = pc.fill_null(batch.column("doc_id"), 0).to_numpy()
+            for part in text_slices(iter([batch.filter(pa.array(in_bitmap(shared.value, ids)))]), "text"):
+                sets = [x.tobytes() for x in shingle_sets(part.column("text"), width)]
+                keys = [hashlib.blake2b(x, digest_size=16).digest() for x in sets]
+                yield pa.RecordBatch.from_pydict({"key": pa.array(keys, pa.binary()), "shingles": pa.array(sets, pa.binary())})
 
-    # One document per class is read again: the one that gave the class its id.
-    picked = docs.select(F.col("doc_id").cast("long"), "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    found = picked.mapInArrow(rows, "doc_id long, key binary, shingles binary")
-    return found.join(wanted, ["doc_id", "key"], "left_semi").dropDuplicates(["key"]).select("key", "shingles")
+    return docs.select("doc_id", "text").mapInArrow(rows, "key binary, shingles binary")
 
 
 def _least_overlap(n_a: Column, n_b: Column, percent: int) -> Column:
@@ -114,7 +117,7 @@ def _least_overlap(n_a: Column, n_b: Column, percent: int) -> Column:
     return F.ceil(percent * (n_a + n_b) / (100 + percent) - 1e-9)
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,21 +129,29 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (x.size + y.size - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    joined = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("left")), "a")
-    joined = joined.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("right")), "b")
-    return joined.select("a", "b", "left", "right").mapInArrow(rows, "a binary, b binary")
+    sets = _sets(docs, width, pairs.select(F.explode(F.array("a_doc", "b_doc")).alias("doc_id")))
+    joined = pairs.join(sets.select(F.col("key").alias("a_key"), F.col("shingles").alias("left")), "a_key")
+    joined = joined.join(sets.select(F.col("key").alias("b_key"), F.col("shingles").alias("right")), "b_key")
+    return joined.select("a", "b", "left", "right").mapInArrow(rows, "a long, b long").distinct()
 
 
 def _plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs of postings (x, y) that pass the size, place and histogram bounds."""
     need = _least_overlap(F.col("x.n"), F.col("y.n"), percent)
     rest = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-    near = pairs.where((F.col("x.key") != F.col("y.key")) & (rest >= need) & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
-    near = near.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
-    bars = classes.select("key", "n", "bars")
-    near = near.join(bars.toDF("a", "n_a", "bars_a"), "a").join(bars.toDF("b", "n_b", "bars_b"), "b")
-    apart = F.aggregate(F.zip_with("bars_a", "bars_b", lambda p, q: F.abs(p - q)), F.lit(0), lambda s, v: s + v)
-    return near.where((F.col("n_a") + F.col("n_b") - apart) / 2 >= _least_overlap(F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+    near = pairs.where((F.col("x.class") != F.col("y.class")) & (rest >= need) & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
+    near = near.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
+    known = classes.select("class", "key", "doc_id", "n", "bars")
+    near = near.join(known.toDF("a", "a_key", "a_doc", "a_n", "a_bars"), "a").join(known.toDF("b", "b_key", "b_doc", "b_n", "b_bars"), "b")
+    apart = F.aggregate(F.zip_with("a_bars", "b_bars", lambda p, q: F.abs(p - q)), F.lit(0), lambda s, v: s + v)
+    return near.where((F.col("a_n") + F.col("b_n") - apart) / 2 >= _least_overlap(F.col("a_n"), F.col("b_n"), percent)).select("a", "b", "a_key", "b_key", "a_doc", "b_doc")
+
+
+def _across_groups(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Postings of the shingles that more than one group holds, with their group's root."""
+    rooted = postings.join(groups, F.col("posting.class") == F.col("node"), "left").select("shingle", "posting", F.coalesce("root", "posting.class").alias("root"))
+    shared = rooted.groupBy("shingle").agg(F.min("root").alias("p"), F.max("root").alias("q")).where("p <> q")
+    return rooted.join(shared, "shingle", "left_semi")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -156,36 +167,40 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     null doc_id takes part, but gives its group no id.
     """
     shelf = Shelf(spark, "near-duplicates")
-    rows = shelf.put(_prefixes(docs.withColumn("doc_id", F.col("doc_id").cast("long")), width, percent, _frequency_levels(docs, width)))
-    classes = shelf.put(
-        rows.where("n > 0").groupBy("key")
-        .agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("n", "prefix", "bars")).alias("s"))
-        .select("key", "doc_id", "s.*")
-    )
-    by_size = Window.partitionBy("shingle").orderBy("posting.n", "posting.key")
-    postings = classes.select("key", "n", F.posexplode("prefix").alias("at", "shingle"))
-    postings = postings.select("shingle", F.struct("key", "n", "at").alias("posting")).select(
-        "*", F.lag("posting").over(by_size).alias("before"), F.lead("posting").over(by_size).alias("after"), F.first("posting").over(by_size).alias("least")
-    )
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    rows = shelf.put(_prefixes(docs, width, percent, _frequency_levels(docs, width)))
+    classes = rows.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("n", "prefix", "bars")).alias("s"))
+    classes = shelf.put(classes.select(F.monotonically_increasing_id().alias("class"), "key", "doc_id", "s.*"))
+
+    by_size = Window.partitionBy("shingle").orderBy("posting")
+    postings = classes.select("class", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("at", "shingle"))
+    postings = postings.select("shingle", F.struct("n", "class", "at").alias("posting"))
+    postings = postings.select("*", F.lag("posting").over(by_size).alias("before"), F.lead("posting").over(by_size).alias("after"))
     postings = shelf.put(postings.where("before is not null or after is not null").drop("after"))
 
-    close = postings.select(F.col("posting").alias("x"), F.explode(F.array("before", "least")).alias("y")).where("y is not null")
-    first = shelf.put(_plausible(close, classes, percent))
-    first_links = shelf.put(_verify(first, _class_sets(docs, width, classes, first), percent))
-    groups = components(shelf, first_links)
-
-    held = postings.select("shingle", "posting", F.col("posting.key").alias("node")).join(groups, "node", "left")
-    held = held.select("shingle", "posting", F.coalesce("root", "node").alias("root"))
-    held = shelf.put(held.join(held.groupBy("shingle").agg(F.min("root").alias("p"), F.max("root").alias("q")).where("p <> q"), "shingle", "left_semi"))
+    tried = shelf.put(_plausible(postings.select(F.col("posting").alias("x"), F.col("before").alias("y")), classes, percent))
+    links = shelf.put(_verify(tried, docs, width, percent))
+    held = _across_groups(postings.select("shingle", "posting"), components(shelf, links))
+    for turn in range(2):
+        held = shelf.put(held)
+        mixed = Window.partitionBy("shingle").orderBy(F.xxhash64("posting.class", F.lit(turn)), "posting.class")
+        others = F.array(*(F.lag(F.struct("posting", "root"), k).over(mixed) for k in range(1, NEIGHBOURS + 1)))
+        near = held.withColumn("others", others).select(F.col("posting").alias("x"), "root", F.explode("others").alias("o"))
+        pairs = _plausible(near.where("root <> o.root").select("x", F.col("o.posting").alias("y")), classes, percent)
+        new = shelf.put(pairs.join(tried, ["a", "b"], "left_anti"))
+        links = shelf.put(links.unionByName(_verify(new, docs, width, percent)))
+        tried = tried.unionByName(new)
+        held = _across_groups(held.select("shingle", "posting"), components(shelf, links))
+
+    held = shelf.put(held)
     roots = held.select("shingle", "root").distinct()
     across = roots.join(roots.select("shingle", F.col("root").alias("other")), "shingle").where("root < other")
     across = across.join(held.select("shingle", "root", F.col("posting").alias("x")), ["shingle", "root"])
     across = across.join(held.select("shingle", F.col("root").alias("other"), F.col("posting").alias("y")), ["shingle", "other"])
-    second = shelf.put(_plausible(across.select("x", "y"), classes, percent).join(first, ["a", "b"], "left_anti"))
-    links = first_links.unionByName(_verify(second, _class_sets(docs, width, classes, second), percent))
-    groups = components(shelf, links)
+    rest = shelf.put(_plausible(across.select("x", "y"), classes, percent).join(tried, ["a", "b"], "left_anti"))
+    groups = components(shelf, links.unionByName(_verify(rest, docs, width, percent)))
 
-    named = classes.select("key", "doc_id").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    named = classes.select("class", "key", "doc_id").join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     named = named.join(named.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("key", "component_id", F.col("root").alias("group_key"))
     passed = [c for c in docs.columns if c == "row_id"]
     return rows.join(named, "key", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "group_key", *passed)
@@ -204,11 +219,6 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, p
     return docs.withColumn("_row_id", row_id).join(kept.withColumnRenamed("row_id", "_row_id"), "_row_id", "left_semi").dropDuplicates(["_row_id"]).select(*docs.columns)
 
 
-def _class_sets(docs: DataFrame, width: int, classes: DataFrame, pairs: DataFrame) -> DataFrame:
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    return _sets(docs, width, classes.select("key", "doc_id").join(wanted, "key", "left_semi"))
-
-
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Near copies among all documents: four-word shingles, similarity 0.85."""
     return near_duplicates(spark, spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), width=4, percent=85).drop("group_key")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlake.session import work_dir
 
+BITS = 1 << 24  # size of a bitmap: 2 MB, whatever it is made from
+
 
 class Shelf:
     """Writes intermediate results of one run into the cluster's shared folder.
@@ -27,6 +30,26 @@ class Shelf:
         return self.spark.read.schema(table.schema).parquet(path)
 
 
+def bitmap(values: DataFrame, column: str) -> np.ndarray:
+    """BITS bits, set where a value of the long column falls.
+
+    A filter to use inside a scan: it passes all these values and some others,
+    which a later join removes.
+    """
+    bit = F.pmod(F.col(column), F.lit(BITS)) + 1
+    found = values.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = np.zeros((BITS // 32768, 4096), np.uint8)
+    for bucket, part in found.collect():
+        bits[bucket - 1] = np.frombuffer(part, np.uint8)
+    return bits.reshape(-1)
+
+
+def in_bitmap(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each 64-bit integer whether its bit is set."""
+    at = values % BITS
+    return ((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)
+
+
 def components(shelf: Shelf, links: DataFrame) -> DataFrame:
     """Smallest member reachable from each linked node: columns node, root.
 
