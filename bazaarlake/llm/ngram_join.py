@@ -22,6 +22,7 @@ expand into all its pairs.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -193,10 +194,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
         held = _across_groups(held.select("shingle", "posting"), components(shelf, links))
 
     held = shelf.put(held)
-    roots = held.select("shingle", "root").distinct()
-    across = roots.join(roots.select("shingle", F.col("root").alias("other")), "shingle").where("root < other")
-    across = across.join(held.select("shingle", "root", F.col("posting").alias("x")), ["shingle", "root"])
-    across = across.join(held.select("shingle", F.col("root").alias("other"), F.col("posting").alias("y")), ["shingle", "other"])
+    # Sets that link differ in size by one band at most, so only near bands of two groups meet.
+    held = held.withColumn("band", F.floor(F.log(F.col("posting.n")) / math.log(100 / percent) + 1e-9) if percent < 100 else F.col("posting.n"))
+    roots = held.select("shingle", "root", "band").distinct()
+    others = roots.select("shingle", F.col("root").alias("other"), F.col("band").alias("other_band"), F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
+    across = roots.join(others, ["shingle", "band"]).where("root < other")
+    across = across.join(held.select("shingle", "root", "band", F.col("posting").alias("x")), ["shingle", "root", "band"])
+    across = across.join(held.select("shingle", F.col("root").alias("other"), F.col("band").alias("other_band"), F.col("posting").alias("y")), ["shingle", "other", "other_band"])
     rest = shelf.put(_plausible(across.select("x", "y"), classes, percent).join(tried, ["a", "b"], "left_anti"))
     groups = components(shelf, links.unionByName(_verify(rest, docs, width, percent)))
 

@@ -51,7 +51,7 @@ def in_bitmap(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def components(shelf: Shelf, links: DataFrame) -> DataFrame:
-    """Smallest member reachable from each linked node: columns node, root.
+    """Smallest node reachable from each linked node but itself the smallest: columns node, root.
 
     ``links`` has columns a and b. Each turn points all neighbours of a node,
     and the node itself, at the smallest of them, first for the larger
