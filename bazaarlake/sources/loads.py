@@ -154,8 +154,7 @@ def watermark_load(
     )
     mark = F.col("__mark") - F.make_dt_interval(secs=F.lit(lookback_seconds))
     kept = rows.join(marks, "_load_id").filter(F.col("__c") > mark)
-    new_mark = per_load.agg(F.max("__m")).first()[0]
-    final = new_mark if start is None or (new_mark is not None and new_mark > start) else start
+    final = per_load.agg(F.greatest(F.max("__m"), F.first(w0))).first()[0] or start
     if final is None:
         final = spark.range(1).select(parse_timestamp(F.lit(initial))).first()[0]
     run = 0 if start is None else int(
@@ -227,7 +226,8 @@ def hourly_feed_ingest(spark: SparkSession, pages: DataFrame, lake_dir: str) ->
     maxima = loaded[0]
     for x in loaded[1:]:
         maxima = maxima.unionByName(x)
-    out = P.running_watermarks(per_run.join(maxima, ["feed", "load_id"], "left"), "run_max")
+    # Runs whose pages are gone still count towards the watermark.
+    out = P.running_watermarks(per_run.join(maxima, ["feed", "load_id"], "full"), "run_max").filter("pages is not null")
     return out.select("feed", "load_id", "pages", "bad_pages", "rows_loaded", "watermark")
 
 

@@ -19,7 +19,7 @@ _ENVELOPE = T.StructType(
     [
         T.StructField("items", T.ArrayType(T.StringType())),
         T.StructField("next_cursor", T.StringType()),
-        T.StructField("has_more", T.BooleanType()),
+        T.StructField("has_more", T.StringType()),
         T.StructField("_corrupt_record", T.StringType()),
     ]
 )
@@ -35,7 +35,7 @@ def parse_envelopes(pages: DataFrame) -> DataFrame:
         *pages.columns,
         F.col("__env.items").alias("items"),
         F.col("__env.next_cursor").alias("next_cursor"),
-        F.col("__env.has_more").alias("has_more"),
+        F.col("__env.has_more").try_cast("boolean").alias("has_more"),
         readable.alias("readable"),
     )
 
@@ -74,8 +74,8 @@ def inferred_schema_load(spark: SparkSession, pages: DataFrame, feed: str, table
     """Load items with no declared schema, one load at a time.
 
     Each load's item text is staged as JSON lines, its schema inferred from
-    the values, and the rows appended to ``table_dir`` under their
-    ``load_id``. The table is read back merging the schemas of all loads, so
+    the values, and the rows written to ``table_dir`` under their
+    ``load_id``, in place of earlier ones of the same load. The table is read back merging the schemas of all loads, so
     a field that appears in later loads is a column that is null for older
     rows. Known wire fields come first, in wire order.
     """
@@ -85,15 +85,16 @@ def inferred_schema_load(spark: SparkSession, pages: DataFrame, feed: str, table
     items.write.mode("overwrite").partitionBy("load_id").text(staged)
     table = f"{table_dir}/table"
     for load_id in loads:
-        batch = spark.read.json(f"{staged}/load_id={load_id}")
-        batch.write.mode("append").parquet(f"{table}/load_id={load_id}")
+        # A field without any value takes its type from the other loads.
+        batch = spark.read.json(f"{staged}/load_id={load_id}", dropFieldIfAllNull=True)
+        batch.write.mode("overwrite").parquet(f"{table}/load_id={load_id}")
     merged = spark.read.option("mergeSchema", "true").parquet(table)
     wire = [f.name for f in WIRE_FIELDS[feed] if f.name in merged.columns]
     extra = sorted(c for c in merged.columns if c not in wire and c != "load_id")
     return merged.select(*wire, *extra, F.col("load_id").cast("bigint"))
 
 
-def page_chain_items(pages: DataFrame, feed: str, max_rounds: int = 64) -> DataFrame:
+def page_chain_items(pages: DataFrame, feed: str) -> DataFrame:
     """Items of each run in page-chain order, following ``next_cursor`` from
     the page with no request cursor until a page with no next cursor.
 
@@ -129,7 +130,7 @@ def page_chain_items(pages: DataFrame, feed: str, max_rounds: int = 64) -> DataF
         F.when(F.col("succ").isNull(), end_ok).alias("ok"),
     ).checkpoint()
     longest = nodes.groupBy("load_id").count().agg(F.max("count")).first()[0] or 0
-    rounds = min(max_rounds, max(1, int(longest).bit_length() + 1))
+    rounds = max(1, int(longest).bit_length() + 1)
     for _ in range(rounds):
         if state.filter(F.col("ptr").isNotNull()).isEmpty():
             break

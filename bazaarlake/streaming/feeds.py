@@ -145,24 +145,16 @@ def upsert_listings(
     A row replaces the stored one only if its ``updated_at`` is larger, or
     equal with a larger ``_load_id``; an older version arriving late never
     overwrites a newer one. Each merge is written as a new committed
-    version; a micro-batch replayed after a restart is recognised by its
-    batch id and skipped, and merging it again would change nothing anyway.
+    version; merging a micro-batch again after a restart changes nothing.
     """
 
-    done_dir = f"{table_root}/_merged_batches"
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if _last_merged(spark, done_dir) >= batch_id:
-            return
         incoming = typed_listings(batch)
         cur = loads.current_version(spark, table_root)
         if cur is not None:
             incoming = spark.read.parquet(cur[1]).unionByName(incoming)
         merged = latest_per_key(incoming, ["listing_id"], ["updated_at", "_load_id"])
         loads.commit_version(spark, merged, table_root)
-        spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode(
-            "append"
-        ).parquet(done_dir)
 
     _run(
         feed_stream(spark, source_dir, "listings", max_files)
@@ -171,15 +163,5 @@ def upsert_listings(
     )
 
 
-def _last_merged(spark: SparkSession, done_dir: str) -> int:
-    try:
-        v = spark.read.parquet(done_dir).agg(F.max("batch_id")).first()[0]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return -1
-        raise
-    return -1 if v is None else int(v)
-
-
 def current_listings(spark: SparkSession, table_root: str) -> DataFrame:
     return loads.read_current(spark, table_root).select(*LISTING_COLUMNS)
