@@ -7,7 +7,7 @@ Each job delegates to the like-named function of a ``plans`` or ``sources``
 module, whose docstring says what it computes and how it is planned:
 staging and silver tables (``plans.staging``, ``plans.silver``), the star
 schema (``plans.gold``), metric views and dashboard datasets
-(``plans.views``, ``plans.dashboard``), reports (``plans.reports``),
+(``plans.views``, ``plans.dashboard``), reports (``plans.reports``, ``plans.follow_ups``),
 point-in-time lookups, paging and freshness (``plans.lookups``), checks and
 audits (``plans.audits``), raw pages and loads (``sources.pages``,
 ``sources.loads``), catalog publishing and the checked build
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlake.lake import Lake
-from bazaarlake.plans import audits, build, dashboard, history, incremental, lookups, reports
+from bazaarlake.plans import audits, build, dashboard, follow_ups, history, incremental, lookups, reports
 from bazaarlake.plans.model import Model
 from bazaarlake.schemas import bronze_schema
 from bazaarlake.session import work_dir
@@ -398,6 +398,25 @@ def checked_build(spark: SparkSession, lake_dir: str) -> DataFrame:
     return build.checked_build(spark, lake_dir, work_dir(spark, "build"))
 
 
+# follow-ups
+
+
+def price_drop_alerts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return follow_ups.price_drop_alerts(Model.at(spark, lake_dir))
+
+
+def user_cohort_retention(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return follow_ups.user_cohort_retention(Model.at(spark, lake_dir))
+
+
+def sales_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return follow_ups.sales_reconciliation(Model.at(spark, lake_dir))
+
+
+def gmv_restatement(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return follow_ups.gmv_restatement(Model.at(spark, lake_dir))
+
+
 # snapshot history
 
 

@@ -44,35 +44,55 @@ def check_accepted_values(m: Model) -> DataFrame:
 
 
 def check_relationships(m: Model) -> DataFrame:
+    """Orphan values of the two declared relationships. Every sale has one row in
+    fct_transactions and every current listing one in dim_listings, so the
+    silver tables give the same answer without the join behind the fact."""
     sellers = quality.orphan_values(m.listings_current, "seller_id", m.users, "user_id")
-    listings = quality.orphan_values(m.fct_transactions, "listing_id", m.dim_listings, "listing_id")
+    listings = quality.orphan_values(m.transactions, "listing_id", m.listings_current, "listing_id")
     return sellers.select(
         F.lit("listings_current.seller_id").alias("relationship"), "value", "n"
     ).unionByName(listings.select(F.lit("fct_transactions.listing_id").alias("relationship"), "value", "n"))
 
 
+# Foreign keys of the silver tables: (child, column, what it names).
+REFERENCES = [
+    ("listings_current", "seller_id", "user"),
+    ("silver_transactions", "seller_id", "user"),
+    ("silver_transactions", "buyer_id", "user"),
+    ("silver_transactions", "listing_id", "listing"),
+    ("silver_events", "user_id", "user"),
+    ("silver_events", "listing_id", "listing"),
+]
+
+
 def orphan_report(m: Model) -> DataFrame:
     """Per relation between silver tables: orphan rows, distinct orphan
-    values and null references."""
-    relations = [
-        ("listings_current.seller_id", m.listings_current, "seller_id", m.users, "user_id"),
-        ("silver_transactions.seller_id", m.transactions, "seller_id", m.users, "user_id"),
-        ("silver_transactions.buyer_id", m.transactions, "buyer_id", m.users, "user_id"),
-        ("silver_events.user_id", m.events, "user_id", m.users, "user_id"),
-        ("silver_transactions.listing_id", m.transactions, "listing_id", m.listings_current, "listing_id"),
-        ("silver_events.listing_id", m.events, "listing_id", m.listings_current, "listing_id"),
-    ]
-    parts = []
-    for name, child, fk, parent, pk in relations:
-        orphan = quality.orphans(child, fk, parent, pk).agg(
-            F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct(fk).alias("orphan_values")
-        )
-        nulls = child.agg(F.count_if(F.col(fk).isNull()).alias("null_rows"))
-        parts.append(orphan.crossJoin(nulls).select(F.lit(name).alias("relation"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    values and null references.
+
+    Each child table is read once for all its references, and its rows are
+    counted per value before they meet the parents.
+    """
+    children = {"listings_current": m.listings_current, "silver_transactions": m.transactions, "silver_events": m.events}
+    counts = []
+    for name, child in children.items():
+        refs = F.array(*(
+            F.struct(F.lit(f"{name}.{column}").alias("relation"), F.lit(kind).alias("kind"), F.col(column).alias("value"))
+            for table, column, kind in REFERENCES if table == name
+        ))
+        counts.append(child.select(F.inline(refs)).groupBy("relation", "kind", "value").agg(F.count(F.lit(1)).alias("n")))
+    users = m.users.select(F.lit("user").alias("kind"), F.col("user_id").alias("value"))
+    parents = users.unionByName(m.listings_current.select(F.lit("listing").alias("kind"), F.col("listing_id").alias("value")))
+    used = counts[0].unionByName(counts[1]).unionByName(counts[2])
+    lost = used.filter("value is null").unionByName(used.filter("value is not null").join(parents, ["kind", "value"], "left_anti").select(*used.columns))
+    per_relation = lost.groupBy("relation").agg(
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("orphan_rows"),
+        F.count("value").alias("orphan_values"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_rows"),
+    )
+    names = m.spark.range(1).select(F.explode(F.array(*(F.lit(f"{t}.{c}") for t, c, _ in REFERENCES))).alias("relation"))
+    return names.join(per_relation, "relation", "left").select(
+        "relation", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("orphan_rows", "orphan_values", "null_rows"))
+    )
 
 
 def _versions(m: Model, feed: str) -> DataFrame:
