@@ -7,8 +7,8 @@ documents without comparing all pairs:
 * documents with equal sets are one class, compared once;
 * shingles are ordered rare first. Two sets that are similar enough share a
   shingle within their first few (the prefix), so only prefixes are joined;
-* the sizes of both sets, the places of the shared shingle and a histogram of
-  the rest of each set bound the intersection from above, which drops most
+* the sizes of both sets, the places of the shared shingle and two histograms
+  of each set, a short one and one that grows with the set, bound the intersection from above, which drops most
   candidates before any set is read;
 * each remaining pair is compared once, on its whole sets.
 
@@ -39,6 +39,7 @@ COUNTERS = 1 << 20  # counters for the frequency order; any order gives the same
 COUNTER_ROWS = 16  # rows that hold them
 NEIGHBOURS = 8  # classes that each one is compared with in a turn of linear cost
 RANGES = 16  # bars of a set's histogram by hash
+BAR = 16  # most shingles that a bar of the fine histogram stands for on average, in long sets
 
 
 def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
@@ -70,6 +71,12 @@ def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
     return np.log2(np.maximum(levels, 1)).astype(np.uint8)
 
 
+def _fine_bars(found: np.ndarray) -> bytes:
+    """Histogram of a set by hash, with a number of bars (a power of two) that grows with the set."""
+    bits = max(4, (found.size // BAR).bit_length())
+    return np.bincount((found >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint32).tobytes()
+
+
 def _prefixes(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
     """The columns of ``docs`` but text, and the key of each text's set, the set's size, prefix and histogram."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
@@ -77,7 +84,7 @@ def _prefixes(docs: DataFrame, width: int, percent: int, levels: np.ndarray) ->
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            keys, sizes, prefixes, bars = [], [], [], []
+            keys, sizes, prefixes, bars, fine = [], [], [], [], []
             for found in shingle_sets(part.column("text"), width):
                 n = found.size
                 keep = n + (-percent * n // 100) + 1 if n else 0
@@ -86,15 +93,17 @@ def _prefixes(docs: DataFrame, width: int, percent: int, levels: np.ndarray) ->
                 sizes.append(n)
                 prefixes.append(found[np.argsort(level, kind="stable")[:keep]].view(np.int64))
                 bars.append(np.bincount((found >> np.uint64(60)).astype(np.int64), minlength=RANGES))
+                fine.append(_fine_bars(found))
             ends = np.cumsum([0, *map(len, prefixes)])
             yield pa.RecordBatch.from_pydict({c: part.column(c) for c in kept} | {
                 "key": pa.array(keys, pa.binary()),
                 "n": pa.array(sizes, pa.int64()),
                 "prefix": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes))),
                 "bars": pa.ListArray.from_arrays(pa.array(np.arange(len(bars) + 1) * RANGES, pa.int32()), pa.array(np.concatenate(bars).astype(np.int32))),
+                "fine": pa.array(fine, pa.binary()),
             })
 
-    added = StructType.fromDDL("key binary, n long, prefix array<long>, bars array<int>")
+    added = StructType.fromDDL("key binary, n long, prefix array<long>, bars array<int>, fine binary")
     return docs.mapInArrow(rows, StructType([*docs.select(*kept).schema, *added]))
 
 
@@ -136,6 +145,28 @@ def _verify(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
     return joined.select("a", "b", "left", "right").mapInArrow(rows, "a long, b long").distinct()
 
 
+def _alike_in_detail(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose fine histograms leave room for a large enough intersection.
+
+    A few bars cannot tell long sets apart, and those are the costly ones to compare whole.
+    """
+    columns = pairs.columns
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for left, right in zip(batch.column("left"), batch.column("right")):
+                x, y = (np.frombuffer(bars.as_buffer(), np.uint32).astype(np.int64) for bars in (left, right))
+                size = min(x.size, y.size)
+                x, y = x.reshape(size, -1).sum(axis=1), y.reshape(size, -1).sum(axis=1)
+                keep.append(np.minimum(x, y).sum() * (100 + percent) >= percent * (x.sum() + y.sum()))
+            yield batch.select(columns).filter(pa.array(keep, pa.bool_()))
+
+    joined = pairs.join(classes.select(F.col("class").alias("a"), F.col("fine").alias("left")), "a")
+    joined = joined.join(classes.select(F.col("class").alias("b"), F.col("fine").alias("right")), "b")
+    return joined.select(*columns, "left", "right").mapInArrow(rows, pairs.schema)
+
+
 def _plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs of postings (x, y) that pass the size, place and histogram bounds."""
     need = _least_overlap(F.col("x.n"), F.col("y.n"), percent)
@@ -145,7 +176,8 @@ def _plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     known = classes.select("class", "key", "doc_id", "n", "bars")
     near = near.join(known.toDF("a", "a_key", "a_doc", "a_n", "a_bars"), "a").join(known.toDF("b", "b_key", "b_doc", "b_n", "b_bars"), "b")
     apart = F.aggregate(F.zip_with("a_bars", "b_bars", lambda p, q: F.abs(p - q)), F.lit(0), lambda s, v: s + v)
-    return near.where((F.col("a_n") + F.col("b_n") - apart) / 2 >= _least_overlap(F.col("a_n"), F.col("b_n"), percent)).select("a", "b", "a_key", "b_key", "a_doc", "b_doc")
+    near = near.where((F.col("a_n") + F.col("b_n") - apart) / 2 >= _least_overlap(F.col("a_n"), F.col("b_n"), percent)).select("a", "b", "a_key", "b_key", "a_doc", "b_doc")
+    return _alike_in_detail(near, classes, percent)
 
 
 def _across_groups(postings: DataFrame, groups: DataFrame) -> DataFrame:
@@ -170,7 +202,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     shelf = Shelf(spark, "near-duplicates")
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     rows = shelf.put(_prefixes(docs, width, percent, _frequency_levels(docs, width)))
-    classes = rows.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("n", "prefix", "bars")).alias("s"))
+    classes = rows.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("n", "prefix", "bars", "fine")).alias("s"))
     classes = shelf.put(classes.select(F.monotonically_increasing_id().alias("class"), "key", "doc_id", "s.*"))
 
     by_size = Window.partitionBy("shingle").orderBy("posting")

@@ -57,6 +57,24 @@ def test_near_duplicates_equal_all_pairs(spark, width, percent):
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)} | {None: (0, None)}
 
 
+def test_long_near_duplicates_of_different_lengths(spark):
+    """Lengths on both sides of 1024 shingles, where the fine histogram doubles its bars."""
+    rng = random.Random(8)
+    texts = []
+    for changes in (0, 10, 30, 45, 60):
+        words = rng.choices([f"v{i}" for i in range(10**6)], k=1060)
+        copy = words[:1015]
+        for at in rng.sample(range(1015), changes):
+            copy[at] = "other"
+        texts += [words, copy]
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in texts]
+    linked = [100 * len(a & b) >= 85 * len(a | b) for a, b in zip(sets[::2], sets[1::2])]
+    assert True in linked and False in linked
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(spark, docs, 4, 85).collect()}
+    assert found == {i: i - i % 2 if linked[i // 2] else i for i in range(len(texts))}
+
+
 def test_one_copy_stays(spark):
     text = " ".join(WORDS[:50])
     docs = documents(spark, [text, text.upper(), "other words", None])
