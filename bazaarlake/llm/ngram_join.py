@@ -212,8 +212,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     postings = shelf.put(postings.where("before is not null or after is not null").drop("after"))
 
     tried = shelf.put(_plausible(postings.select(F.col("posting").alias("x"), F.col("before").alias("y")), classes, percent))
-    links = shelf.put(_verify(tried, docs, width, percent))
-    held = _across_groups(postings.select("shingle", "posting"), components(shelf, links))
+    groups = components(shelf, _verify(tried, docs, width, percent))
+    held = _across_groups(postings.select("shingle", "posting"), groups)
     for turn in range(2):
         held = shelf.put(held)
         mixed = Window.partitionBy("shingle").orderBy(F.xxhash64("posting.class", F.lit(turn)), "posting.class")
@@ -221,9 +221,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
         near = held.withColumn("others", others).select(F.col("posting").alias("x"), "root", F.explode("others").alias("o"))
         pairs = _plausible(near.where("root <> o.root").select("x", F.col("o.posting").alias("y")), classes, percent)
         new = shelf.put(pairs.join(tried, ["a", "b"], "left_anti"))
-        links = shelf.put(links.unionByName(_verify(new, docs, width, percent)))
+        groups = components(shelf, groups.toDF("a", "b").unionByName(_verify(new, docs, width, percent)))
         tried = tried.unionByName(new)
-        held = _across_groups(held.select("shingle", "posting"), components(shelf, links))
+        held = _across_groups(held.select("shingle", "posting"), groups)
 
     held = shelf.put(held)
     # Sets that link differ in size by one band at most, so only near bands of two groups meet.
@@ -234,7 +234,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     across = across.join(held.select("shingle", "root", "band", F.col("posting").alias("x")), ["shingle", "root", "band"])
     across = across.join(held.select("shingle", F.col("root").alias("other"), F.col("band").alias("other_band"), F.col("posting").alias("y")), ["shingle", "other", "other_band"])
     rest = shelf.put(_plausible(across.select("x", "y"), classes, percent).join(tried, ["a", "b"], "left_anti"))
-    groups = components(shelf, links.unionByName(_verify(rest, docs, width, percent)))
+    groups = components(shelf, groups.toDF("a", "b").unionByName(_verify(rest, docs, width, percent)))
 
     named = classes.select("class", "key", "doc_id").join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     named = named.join(named.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("key", "component_id", F.col("root").alias("group_key"))

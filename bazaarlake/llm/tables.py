@@ -57,10 +57,15 @@ def components(shelf: Shelf, links: DataFrame) -> DataFrame:
     and the node itself, at the smallest of them, first for the larger
     neighbours and then for the smaller ones, until no link changes; the
     number of turns grows with the logarithm of the longest chain. Nodes of
-    any comparable type work; repeated links and self-links do no harm.
+    any comparable type work; repeated links and self-links do no harm. To add
+    links to components already found, pass those as links too: they take no
+    further turns.
     """
+    def state(edges: DataFrame):
+        return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
     edges = shelf.put(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
+    before = state(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
@@ -69,7 +74,7 @@ def components(shelf: Shelf, links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
         edges = shelf.put(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        now = state(edges)
+        if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state
+        before = now
