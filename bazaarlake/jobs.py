@@ -354,15 +354,30 @@ INITIAL_WATERMARKS = {
 }
 
 
-def watermark_load(spark: SparkSession, lake_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Replay the listings loads with a strict high-water mark; returns the
-    rows kept. The watermark is persisted under ``state_dir``."""
+def watermark_load(
+    spark: SparkSession, lake_dir: str, out_dir: str | None = None, feed: str = "listings"
+) -> DataFrame:
+    """Load a feed with a strict high-water mark; returns the rows this run
+    kept. The table and its watermark are stored under ``out_dir``."""
+    out = out_dir or work_dir(spark, "watermark")
     return loads.watermark_load(
-        spark, Lake(spark, lake_dir).listings(), "listings",
-        state_dir or f"{work_dir(spark, 'watermark')}/state", INITIAL_WATERMARKS["listings"],
+        spark, Lake(spark, lake_dir).feed(feed), feed, f"{out}/bronze_{feed}.parquet", f"{out}/state",
+        INITIAL_WATERMARKS[feed],
     )
 
 
+def users_watermark_load(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -> DataFrame:
+    return watermark_load(spark, lake_dir, out_dir, "users")
+
+
+def transactions_watermark_load(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -> DataFrame:
+    return watermark_load(spark, lake_dir, out_dir, "transactions")
+
+
+def events_watermark_load(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -> DataFrame:
+    return watermark_load(spark, lake_dir, out_dir, "events")
+
+
 def bronze_registration(spark: SparkSession, lake_dir: str, database: str = "bronze") -> DataFrame:
     """Register the bronze locations as external tables and count their
     rows by name."""

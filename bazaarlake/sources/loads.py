@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,10 +28,11 @@ from bazaarlake.sources import pages as P
 def append_load(batch: DataFrame, table_path: str, load_id: int | None = None) -> None:
     """Append ``batch`` to the bronze table at ``table_path``, stamped with
     ``load_id`` (or carrying its own ``_load_id`` column). Duplicates are
-    kept; a load id already present is replaced as a whole."""
+    kept; a load id already present is replaced as a whole. Rows are gathered
+    by load first, so that a load is few files; a large load is split."""
     df = batch if load_id is None else batch.withColumn("_load_id", F.lit(load_id).cast("bigint"))
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", F.col("_load_id")).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_load_id")
         .parquet(table_path)
@@ -107,63 +108,63 @@ _WATERMARKS = T.StructType(
     [
         T.StructField("feed", T.StringType()),
         T.StructField("watermark", T.TimestampType()),
+        T.StructField("last_load", T.LongType()),
         T.StructField("run", T.LongType()),
     ]
 )
 
 
-def stored_watermark(spark: SparkSession, state_dir: str, feed: str) -> dt.datetime | None:
+def stored_watermark(spark: SparkSession, state_dir: str, feed: str) -> Row | None:
+    """The feed's watermark after its last finished run, and the last load that run took."""
     try:
         s = spark.read.schema(_WATERMARKS).parquet(state_dir)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    row = s.filter(F.col("feed") == feed).orderBy(F.col("run").desc()).first()
-    return row.watermark if row else None
+    return s.filter(F.col("feed") == feed).orderBy(F.col("run").desc()).first()
 
 
 def watermark_load(
     spark: SparkSession,
     batches: DataFrame,
     feed: str,
+    table_dir: str,
     state_dir: str,
     initial: str,
     lookback_seconds: int = 0,
 ) -> DataFrame:
-    """Keep the rows of each load whose cursor is strictly past the
-    watermark as it stood before that load, and persist the new watermark.
-
-    Loads are applied in load-id order. The watermark before load L is the
-    largest cursor kept before it, which equals the running maximum of every
-    earlier load's largest cursor (a row past the watermark is kept, so a
-    load's maximum either is kept or does not move the mark). That running
-    maximum is a window over one row per load, so any number of loads is
-    handled in one pass instead of one job per load. ``lookback_seconds``
-    re-admits rows that far behind the mark, for late data; staging's
-    latest-per-key makes the overlap harmless.
+    """Append the rows of each new load whose cursor is strictly past the
+    watermark as it stood before that load; returns the rows appended.
+
+    Loads are applied in load-id order, and those of earlier runs are left
+    alone. The watermark before load L is the largest cursor kept before it,
+    which equals the running maximum of every earlier load's largest cursor (a
+    row past the watermark is kept, so a load's maximum either is kept or does
+    not move the mark). That running maximum is a window over one row per load,
+    so any number of loads is handled in one pass instead of one job per load.
+    ``lookback_seconds`` re-admits rows that far behind the mark, for late
+    data; staging's latest-per-key makes the overlap harmless.
+
+    The new watermark is stored only after the rows are written. A run that
+    stops in between is repeated by the next one, which replaces its loads.
     """
     _, cursor = FEED_KEYS[feed]
-    start = stored_watermark(spark, state_dir, feed)
-    w0 = F.lit(start) if start is not None else parse_timestamp(F.lit(initial))
-    rows = batches.withColumn("__c", parse_timestamp(cursor))
+    last = stored_watermark(spark, state_dir, feed)
+    w0 = parse_timestamp(F.lit(initial)) if last is None else F.lit(last.watermark)
+    new = F.lit(True) if last is None else F.col("_load_id") > last.last_load
+    rows = batches.filter(new).withColumn("__c", parse_timestamp(cursor))
     per_load = rows.groupBy("_load_id").agg(F.max("__c").alias("__m"))
     w = Window.orderBy("_load_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_load.select(
-        "_load_id", F.greatest(w0, F.coalesce(F.max("__m").over(w), w0)).alias("__mark")
-    )
+    marks = per_load.select("_load_id", F.greatest(w0, F.max("__m").over(w)).alias("__mark"))
     mark = F.col("__mark") - F.make_dt_interval(secs=F.lit(lookback_seconds))
     kept = rows.join(marks, "_load_id").filter(F.col("__c") > mark)
-    final = per_load.agg(F.greatest(F.max("__m"), F.first(w0))).first()[0] or start
-    if final is None:
-        final = spark.range(1).select(parse_timestamp(F.lit(initial))).first()[0]
-    run = 0 if start is None else int(
-        spark.read.schema(_WATERMARKS).parquet(state_dir).agg(F.max("run")).first()[0]
-    ) + 1
-    spark.createDataFrame([(feed, final, run)], _WATERMARKS).coalesce(1).write.mode(
-        "append"
-    ).parquet(state_dir)
-    return kept.select(*batches.columns)
+    append_load(kept.select(*batches.columns), table_dir)
+    end = per_load.agg(F.greatest(F.max("__m"), w0).alias("watermark"), F.max("_load_id").alias("last_load")).first()
+    if end.last_load is not None:
+        state = [(feed, end.watermark, end.last_load, 0 if last is None else last.run + 1)]
+        spark.createDataFrame(state, _WATERMARKS).coalesce(1).write.mode("append").parquet(state_dir)
+    return read_bronze(spark, table_dir, feed).filter(new).select(*batches.columns)
 
 
 # The hourly ingest of raw pages.

@@ -20,6 +20,14 @@ _ENVELOPE = T.StructType(
         T.StructField("items", T.ArrayType(T.StringType())),
         T.StructField("next_cursor", T.StringType()),
         T.StructField("has_more", T.StringType()),
+    ]
+)
+# The JSON reader ignores text after a complete value, so a body is read as the
+# only element of a list with a field after it: text after the body then breaks either.
+_FRAME = T.StructType(
+    [
+        T.StructField("body", T.ArrayType(_ENVELOPE)),
+        T.StructField("complete", T.BooleanType()),
         T.StructField("_corrupt_record", T.StringType()),
     ]
 )
@@ -28,9 +36,11 @@ _ENVELOPE = T.StructType(
 def parse_envelopes(pages: DataFrame) -> DataFrame:
     """Pages with ``items`` (array of item JSON text), ``next_cursor``,
     ``has_more`` and ``readable``."""
-    env = F.from_json("body", _ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    p = pages.withColumn("__env", env)
-    readable = F.col("__env._corrupt_record").isNull() & F.col("__env.items").isNotNull()
+    framed = F.concat(F.lit('{"body": ['), "body", F.lit('], "complete": true}'))
+    frame = F.from_json(framed, _FRAME, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    p = pages.withColumn("__frame", frame).withColumn("__env", F.get("__frame.body", F.lit(0)))
+    whole = F.col("__frame._corrupt_record").isNull() & F.col("__frame.complete") & (F.size("__frame.body") == 1)
+    readable = F.coalesce(whole, F.lit(False)) & F.col("__env.items").isNotNull()
     return p.select(
         *pages.columns,
         F.col("__env.items").alias("items"),
@@ -103,7 +113,8 @@ def page_chain_items(pages: DataFrame, feed: str) -> DataFrame:
     count up to it; each round joins pages with the page they point at,
     doubling the distance covered, so a chain of n pages takes about log2(n)
     rounds and every run is handled in parallel. Each round is checkpointed
-    to cut the lineage. A run whose chain reaches an unreadable page, a
+    to cut the lineage. The same rounds mark the pages that the first page
+    reaches; others, even if they lead into the chain, are left out. A run whose chain reaches an unreadable page, a
     missing page or a cycle yields no rows.
     """
     spark = pages.sparkSession
@@ -122,11 +133,15 @@ def page_chain_items(pages: DataFrame, feed: str) -> DataFrame:
         "left",
     )
     end_ok = F.col("readable") & F.col("next_cursor").isNull()
-    state = linked.select(
-        "load_id", "page_no", "n",
+    start = nodes.filter(F.col("request_cursor").isNull()).groupBy(
+        F.col("load_id").alias("h_load")
+    ).agg(F.min("page_no").alias("h_page"))
+    is_first = F.col("h_page").isNotNull()
+    first = (F.col("load_id") == F.col("h_load")) & (F.col("page_no") == F.col("h_page"))
+    state = linked.join(start, first, "left").select(
+        "load_id", "page_no", "n", is_first.alias("first"), is_first.alias("reached"),
         F.col("succ").alias("ptr"),
         F.col("n").alias("acc"),
-        F.when(F.col("succ").isNull(), F.col("page_no")).alias("term"),
         F.when(F.col("succ").isNull(), end_ok).alias("ok"),
     ).checkpoint()
     longest = nodes.groupBy("load_id").count().agg(F.max("count")).first()[0] or 0
@@ -137,33 +152,32 @@ def page_chain_items(pages: DataFrame, feed: str) -> DataFrame:
         t = state.select(
             F.col("load_id").alias("t_load"), F.col("page_no").alias("t_page"),
             F.col("ptr").alias("t_ptr"), F.col("acc").alias("t_acc"),
-            F.col("term").alias("t_term"), F.col("ok").alias("t_ok"),
+            F.col("ok").alias("t_ok"),
         )
         j = state.join(
             t, (F.col("load_id") == F.col("t_load")) & (F.col("ptr") == F.col("t_page")), "left"
         )
+        next_reached = state.filter("reached and ptr is not null").select(
+            F.col("load_id").alias("r_load"), F.col("ptr").alias("r_page")
+        ).distinct()
+        j = j.join(
+            next_reached, (F.col("load_id") == F.col("r_load")) & (F.col("page_no") == F.col("r_page")), "left"
+        )
         moving = F.col("ptr").isNotNull()
         state = j.select(
-            "load_id", "page_no", "n",
+            "load_id", "page_no", "n", "first",
+            (F.col("reached") | F.col("r_page").isNotNull()).alias("reached"),
             F.when(moving, F.col("t_ptr")).alias("ptr"),
             F.when(moving, F.col("acc") + F.col("t_acc")).otherwise(F.col("acc")).alias("acc"),
-            F.when(moving, F.col("t_term")).otherwise(F.col("term")).alias("term"),
             F.when(moving, F.col("t_ok")).otherwise(F.col("ok")).alias("ok"),
         ).checkpoint()
     # Pages still pointing somewhere after enough rounds for the longest run
     # lie on a cycle.
     state = state.withColumn("ok", F.when(F.col("ptr").isNull(), F.col("ok")).otherwise(F.lit(False)))
-    start = nodes.filter(F.col("request_cursor").isNull()).groupBy(
-        F.col("load_id").alias("h_load")
-    ).agg(F.min("page_no").alias("h_page"))
-    heads = state.join(
-        start, (F.col("load_id") == F.col("h_load")) & (F.col("page_no") == F.col("h_page"))
-    ).filter("ok").select(
-        F.col("h_load"), F.col("term").alias("run_term"), F.col("acc").alias("run_total")
+    heads = state.filter("first and ok").select(F.col("load_id").alias("run"), F.col("acc").alias("run_total"))
+    on_chain = state.filter("reached").join(heads, F.col("load_id") == F.col("run")).select(
+        "load_id", "page_no", (F.col("run_total") - F.col("acc")).alias("offset")
     )
-    on_chain = state.join(heads, F.col("load_id") == F.col("h_load")).filter(
-        F.col("term") == F.col("run_term")
-    ).select("load_id", "page_no", (F.col("run_total") - F.col("acc")).alias("offset"))
     items = page_items(pages, feed)
     return items.join(on_chain, ["load_id", "page_no"]).withColumn(
         "seq", F.col("offset") + F.col("pos")

@@ -8,18 +8,19 @@ arrived since the last run, then stops. Progress lives in the checkpoint,
 so stopping and restarting neither loses nor repeats input.
 
 Copies of one key delivered in different loads may differ, and the copy of
-the latest load must win, also when it arrives late. ``dropDuplicates``
-keeps the first copy and a watermark would drop late copies, so the
-deduplicating jobs keep the best copy per key in the streaming state
-(``max`` of a struct led by ``_load_id``) and emit every improvement. The
-sink is an append-only log of improvements, one partition per micro-batch,
-written with a per-batch overwrite so that a replayed batch replaces
-itself. The deduplicated table is the latest entry per key in the log.
+the latest load must win, also when it arrives late. The deduplicating jobs
+therefore keep no keys in streaming state: each micro-batch appends its typed
+rows to a log, one partition per batch, written with a per-batch overwrite so
+that a replayed batch replaces itself. The deduplicated table is the latest
+copy per key in the log. Totals are kept up to date with changes: a batch adds
+what the new latest copies count for and takes back what the copies they
+replace counted for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,39 +69,26 @@ def stream_to_bronze(
     )
 
 
-def _log_writer(log_dir: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch")
-            .parquet(log_dir)
-        )
-
-    return write
-
-
-def best_copy_stream(stream: DataFrame, key: str, typer: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The latest-load copy per key, updated as copies arrive."""
-    typed = typer(stream)
-    rest = [c for c in typed.columns if c not in (key, "_load_id")]
-    best = typed.groupBy(key).agg(F.max(F.struct("_load_id", *rest)).alias("__b"))
-    return best.select(key, "__b._load_id", *[f"__b.{c}" for c in rest]).select(*typed.columns)
+def _write_batch(rows: DataFrame, batch_id: int, table_dir: str) -> None:
+    (
+        rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_batch")
+        .parquet(table_dir)
+    )
 
 
 def stream_dedupe(
     spark: SparkSession, source_dir: str, feed: str, log_dir: str, checkpoint_dir: str,
     max_files: int | None = None,
 ) -> None:
-    """Keep the best copy per key of a feed as files arrive (update mode
-    into the improvement log)."""
-    key, _ = FEED_KEYS[feed]
-    best = best_copy_stream(feed_stream(spark, source_dir, feed, max_files), key, _TYPERS[feed])
+    """Append the typed rows of a feed to the log as files arrive;
+    ``deduplicated`` reads the latest copy per key from it."""
     _run(
-        best.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_log_writer(log_dir))
+        feed_stream(spark, source_dir, feed, max_files)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(lambda batch, batch_id: _write_batch(_TYPERS[feed](batch), batch_id, log_dir))
     )
 
 
@@ -116,22 +104,86 @@ def deduplicated_events(spark: SparkSession, log_dir: str) -> DataFrame:
     return deduplicated(spark, log_dir, "event_id", shape)
 
 
-def deduplicated_transactions(spark: SparkSession, log_dir: str) -> DataFrame:
-    shape = typed_transactions(spark.createDataFrame([], bronze_schema("transactions")))
-    return deduplicated(spark, log_dir, "transaction_id", shape)
+@dataclass(frozen=True)
+class Totals:
+    """Sums per group over the latest copy of each key of a feed.
+
+    ``entries`` turns typed rows into the ``groups`` columns and the numbers
+    to sum. The number of rows per group is always kept, as ``rows``.
+    """
+
+    feed: str
+    groups: list[str]
+    entries: Callable[[DataFrame], DataFrame]
+
+
+HOURLY_EVENTS = Totals(
+    "events", ["window_start", "event_type"],
+    lambda events: events.filter("occurred_at is not null").select(
+        F.date_trunc("hour", "occurred_at").alias("window_start"), "event_type"
+    ),
+)
+DAILY_SALES = Totals(
+    "transactions", ["sold_date"],
+    lambda sales: sales.select(
+        to_day("created_at").alias("sold_date"), "amount_eur",
+        F.col("amount_eur").isNotNull().cast("int").alias("priced"),
+    ),
+)
+
+
+def stream_totals(
+    spark: SparkSession, source_dir: str, totals: Totals, store_dir: str, max_files: int | None = None
+) -> None:
+    """Keep ``totals`` up to date under ``store_dir`` as files arrive.
+
+    After every micro-batch the stored changes add up to the totals over all
+    rows seen so far. The checkpoint lives in the same folder, as the stored
+    batches are only valid together with it.
+    """
+    key, _ = FEED_KEYS[totals.feed]
+    log_dir = f"{store_dir}/log"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(_TYPERS[totals.feed](batch), batch_id, log_dir)
+        log = spark.read.parquet(log_dir).filter(F.col("_batch") <= batch_id)
+        new = F.col("_batch") == batch_id
+        keys = log.filter(new).select(F.col(key).alias("__key")).distinct()
+        touched = log.join(keys, F.col(key).eqNullSafe(F.col("__key")), "left_semi")
+        after = totals.entries(latest_per_key(touched, [key], ["_load_id", "_batch"]))
+        before = totals.entries(latest_per_key(touched.filter(~new), [key], ["_load_id", "_batch"]))
+        signed = after.withColumn("rows", F.lit(1)).unionByName(before.withColumn("rows", F.lit(-1)))
+        sums = [F.sum(F.col(c) * F.col("rows")).alias(c) for c in after.columns if c not in totals.groups]
+        changes = signed.groupBy(*totals.groups).agg(F.sum("rows").alias("rows"), *sums)
+        _write_batch(changes, batch_id, f"{store_dir}/changes")
+
+    _run(
+        feed_stream(spark, source_dir, totals.feed, max_files)
+        .writeStream.option("checkpointLocation", f"{store_dir}/checkpoint")
+        .foreachBatch(apply)
+    )
+
+
+def current_totals(spark: SparkSession, store_dir: str, totals: Totals) -> DataFrame:
+    """The groups that have rows, with their sums."""
+    changes = spark.read.parquet(f"{store_dir}/changes").drop("_batch")
+    sums = [F.sum(c).alias(c) for c in changes.columns if c not in totals.groups]
+    return changes.groupBy(*totals.groups).agg(*sums).filter("rows > 0")
 
 
-def hourly_event_counts(events: DataFrame) -> DataFrame:
+def hourly_event_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """Events per UTC hour window and exact event type."""
-    w = F.window("occurred_at", "1 hour")
-    return events.groupBy(w.alias("w"), "event_type").agg(F.count(F.lit(1)).alias("events")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type", "events"
+    return current_totals(spark, store_dir, HOURLY_EVENTS).select(
+        "window_start", (F.col("window_start") + F.expr("interval 1 hour")).alias("window_end"),
+        "event_type", F.col("rows").alias("events"),
     )
 
 
-def gmv_by_sale_date(transactions: DataFrame) -> DataFrame:
-    return transactions.groupBy(to_day("created_at").alias("sold_date")).agg(
-        F.sum("amount_eur").alias("gmv_eur"), F.count(F.lit(1)).alias("sales_count")
+def gmv_by_sale_date(spark: SparkSession, store_dir: str) -> DataFrame:
+    """GMV and number of sales per UTC sale date."""
+    gmv = F.when(F.col("priced") > 0, F.col("amount_eur")).cast("decimal(20,2)")
+    return current_totals(spark, store_dir, DAILY_SALES).select(
+        "sold_date", gmv.alias("gmv_eur"), F.col("rows").alias("sales_count")
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from bazaarlake import jobs
@@ -50,10 +51,12 @@ def test_watermark_replay_equals_load_by_load(spark, odd, tmp_path):
     state = str(tmp_path / "state")
     half = sorted(by_load)[len(by_load) // 2]
     src = Lake(spark, odd).listings()
-    a = loads.watermark_load(spark, src.filter(F.col("_load_id") < half), "listings", state,
-                             "2026-08-15T00:00:00Z").collect()
-    b = loads.watermark_load(spark, src.filter(F.col("_load_id") >= half), "listings", state,
+    table = str(tmp_path / "table")
+    a = loads.watermark_load(spark, src.filter(F.col("_load_id") < half), "listings", table, state,
                              "2026-08-15T00:00:00Z").collect()
+    b = loads.watermark_load(spark, src, "listings", table, state, "2026-08-15T00:00:00Z").collect()
+    assert loads.watermark_load(spark, src, "listings", table, state, "2026-08-15T00:00:00Z").isEmpty()
+    assert loads.read_bronze(spark, table, "listings").count() == len(a + b)
     assert sorted(map(tuple, a + b), key=repr) == sorted(map(tuple, expected), key=repr)
 
 
@@ -128,7 +131,25 @@ def test_ingest_resumes_after_a_stop(spark, odd, tmp_path):
 
 def test_watermark_lookback_readmits_late_rows(spark, odd, tmp_path):
     src = Lake(spark, odd).listings()
-    strict = loads.watermark_load(spark, src, "listings", str(tmp_path / "a"), "2026-08-15T00:00:00Z").count()
-    wide = loads.watermark_load(spark, src, "listings", str(tmp_path / "b"), "2026-08-15T00:00:00Z",
+    strict = loads.watermark_load(spark, src, "listings", str(tmp_path / "a"), str(tmp_path / "a_state"),
+                                  "2026-08-15T00:00:00Z").count()
+    wide = loads.watermark_load(spark, src, "listings", str(tmp_path / "b"), str(tmp_path / "b_state"), "2026-08-15T00:00:00Z",
                                 lookback_seconds=10 ** 9).count()
     assert strict < wide == src.filter(F.col("updated_at") > "2026-08-15T00:00:00Z").count()
+
+
+def test_watermark_is_stored_after_the_rows(spark, odd, tmp_path, monkeypatch):
+    """A run that stops while writing leaves the mark alone, and the next run loads everything."""
+    src, table, state = Lake(spark, odd).listings(), str(tmp_path / "table"), str(tmp_path / "state")
+    with monkeypatch.context() as broken:
+        broken.setattr(loads, "append_load", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            loads.watermark_load(spark, src, "listings", table, state, "2026-08-15T00:00:00Z")
+    assert loads.stored_watermark(spark, state, "listings") is None
+    assert not loads.watermark_load(spark, src, "listings", table, state, "2026-08-15T00:00:00Z").isEmpty()
+
+
+def test_watermark_never_falls_below_its_start(spark, odd, tmp_path):
+    src, table, state = Lake(spark, odd).events(), str(tmp_path / "table"), str(tmp_path / "state")
+    assert loads.watermark_load(spark, src, "events", table, state, "2099-01-01T00:00:00Z").isEmpty()
+    assert loads.stored_watermark(spark, state, "events").watermark == dt.datetime(2099, 1, 1)

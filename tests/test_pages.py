@@ -44,6 +44,9 @@ def test_chains(spark):
     rows.append(_page(4, 2, "y2", [_tx(32)], "y1"))
     # Run 5: one empty page.
     rows.append(_page(5, 0, None, [], None))
+    # Run 1 again: two pages that lead into the chain, but that no page leads to.
+    rows.append(_page(1, 8, "x0", [_tx(50)], "x1"))
+    rows.append(_page(1, 9, "x1", [_tx(51)], "c2"))
     pages = spark.createDataFrame(rows, PAGES_SCHEMA)
     got = sorted((r.load_id, r.seq, r.transaction_id) for r in P.paged_feed_source(pages).collect())
     assert got == [(1, i, f"t{i:08d}") for i in range(7)]
@@ -88,3 +91,12 @@ def test_keyset_pages_concatenate_to_the_ordered_feed(spark, small):
     want = duck_for(small).execute(
         f"select user_id, updated_at from ({STG_USERS_SQL}) u order by updated_at, user_id").fetchall()
     assert seen == [tuple(w) for w in want]
+
+
+def test_readable_bodies(spark):
+    good = '{"items": [{"transaction_id": "t1"}], "next_cursor": null, "has_more": "no"}'
+    bodies = {good: True, f" {good} \n": True, good + " x": False, good + "}": False, good + "]": False, f"{good}, {good}": False,
+              '{"items": "t1"}': False, "{}": False, "[]": False, "": False, None: False}
+    rows = [("transactions", 1, i, None, dt.datetime(2026, 8, 15, 1), body) for i, body in enumerate(bodies)]
+    parsed = P.parse_envelopes(spark.createDataFrame(rows, PAGES_SCHEMA))
+    assert {r.body: r.readable for r in parsed.collect()} == bodies
