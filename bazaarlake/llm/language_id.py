@@ -136,16 +136,24 @@ class LanguageModel:
         return names, np.where(n > 0, 1 / total.sum(1), 0.0)
 
 
+def different_texts(labelled: DataFrame, rows_per_language: int) -> DataFrame:
+    """At most so many different texts of each language, chosen by a hash: lang, text and k, their place.
+
+    Copies are dropped by hash before the choice, so that only hashes are shuffled.
+    """
+    texts = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("at"))
+    chosen = texts.select("lang", "at").distinct().withColumn("k", F.row_number().over(Window.partitionBy("lang").orderBy("at"))).where(f"k <= {rows_per_language}")
+    return texts.join(F.broadcast(chosen), ["lang", "at"]).groupBy("lang", "k").agg(F.min("text").alias("text"))
+
+
 def train(labelled: DataFrame, model: bytes, rows_per_language: int = 200, words_per_language: int = 30_000) -> LanguageModel:
     """Learn a model from columns text and lang.
 
-    At most ``rows_per_language`` texts of each language are read, chosen by a
-    hash of the text, and of their words the ``words_per_language`` most frequent;
+    At most ``rows_per_language`` different texts of each language are read, chosen
+    by a hash of the text, and of their words the ``words_per_language`` most frequent;
     both bounds keep the sample small enough for one machine.
     """
-    chosen = Window.partitionBy("lang").orderBy("at", "text")
-    texts = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("at"))
-    texts = texts.withColumn("k", F.row_number().over(chosen)).where(f"k <= {rows_per_language}")
+    texts = different_texts(labelled, rows_per_language)
     words = texts.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word")).groupBy("lang", "word").count()
     frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     counted = words.withColumn("k", F.row_number().over(frequent)).where(f"k <= {words_per_language} and length(word) <= {LONGEST}").select("lang", "word", "count").collect()

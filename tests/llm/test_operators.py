@@ -110,6 +110,14 @@ def test_languages_of_held_out_texts(spark):
     assert predicted[5][0] in said and predicted[5][1]
 
 
+def test_copies_do_not_fill_the_language_sample(spark):
+    texts = [f"text {'abcdefghij'[i]}" for i in range(10)]
+    copied = spark.createDataFrame([("en", t) for t in texts for _ in range(50)], "lang string, text string")
+    assert {r.text for r in language_id.different_texts(copied, 10).collect()} == set(texts)
+    words = language_id.train(copied, read_model(), rows_per_language=10).chances
+    assert (words == language_id.train(copied.distinct(), read_model(), rows_per_language=10).chances).all()
+
+
 def test_license_notices(spark):
     text = "Some words. Released under the MIT license! Then this work is licensed under the GNU General Public License, version 3."
     found = {r.doc_id: [(x.license, x.start_word, x.end_word) for x in r.licenses] for r in license_scan.scan_licenses(documents(spark, [text, "the mit", "", None])).collect()}
