@@ -5,6 +5,9 @@ word can be cut into pieces in many ways; its probability is the sum over all
 of them, which a forward pass over the word's letters gives. The piece
 probabilities are learned by expectation maximisation from a bounded sample of
 labelled texts. A text's score for a language is the sum over its words.
+
+The score only compares the learned languages. Whether a text is in any of them
+shows in its fit, the log probability per letter, next to that of labelled texts.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from bazaarlake.llm.vocabulary import read_model
 
 LONGEST = 30  # letters handled at once; longer words are cut into parts of this length
 KEPT_WORDS = 1_000_000  # words whose scores are kept in a task before it starts anew
+STEADY_WORDS = 100  # up to this length the fit of texts varies less with each word
+LEAST_SPREAD = 1.25  # smallest spread of the fit assumed, so that uniform texts do not shut out slightly odd ones
+LARGEST_GAP = 8.0  # spreads below the usual fit at which a text is in none of the languages
 
 
 def letter_pieces(model: bytes) -> dict[str, int]:
@@ -117,8 +123,8 @@ class LanguageModel:
             self.scores = np.concatenate([self.scores, np.add.reduceat(scores, firsts)])
         return self.scores[[self.rows[x] for x in words]]
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Language and its posterior probability for each text; ``und`` and 0 without letters."""
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Language, its posterior probability, fit and number of words for each text; ``und`` and zeros without letters."""
         words = pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")), r"\PL+")
         flat = words.flatten().dictionary_encode()
         known = flat.dictionary.to_pylist()
@@ -130,10 +136,13 @@ class LanguageModel:
         filled = np.array([bool(x) for x in known], bool)[codes] if known else np.zeros(0, bool)
         n = np.diff(np.concatenate([[0], np.cumsum(filled)])[bounds])
         total = np.add.reduceat(np.concatenate([scores[codes], np.zeros((1, scores.shape[1]))]), bounds[:-1]) if len(words) else scores[:0]
+        sizes = np.array([len(x) + 1 if x else 0 for x in known], np.int64)[codes] if known else np.zeros(0, np.int64)
+        letters = np.diff(np.concatenate([[0], np.cumsum(sizes)])[bounds])
+        fit = total.max(1) / np.maximum(letters, 1)
         total = np.exp(total - total.max(1, keepdims=True))
         best = total.argmax(1)
         names = [self.languages[b] if k else "und" for b, k in zip(best, n)]
-        return names, np.where(n > 0, 1 / total.sum(1), 0.0)
+        return names, np.where(n > 0, 1 / total.sum(1), 0.0), np.where(n > 0, fit, 0.0), n
 
 
 def different_texts(labelled: DataFrame, rows_per_language: int) -> DataFrame:
@@ -169,26 +178,63 @@ def train(labelled: DataFrame, model: bytes, rows_per_language: int = 200, words
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The columns of ``docs`` but text, and lang_pred and score.
+    """The columns of ``docs`` but text, and lang_pred, score, fit and fit_words.
 
     ``score`` is the posterior probability of the predicted language among the
-    learned ones. Null texts, texts without letters and all texts under a model
-    without languages are ``und`` with score 0. Repeated rows each keep a row.
+    learned ones, ``fit`` the text's log probability per letter in it and
+    ``fit_words`` the number of words. Null texts, texts without letters and all
+    texts under a model without languages are ``und`` with zeros. Repeated rows
+    each keep a row.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.pieces, model.chances))
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score", "fit", "fit_words")
     kept = [c for c in docs.columns if c != "text"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = LanguageModel(*shared.value)
         for part in text_slices(batches, "text", 2 << 20):
-            names, scores = learned.predict(part.column("text")) if learned.languages else (["und"] * part.num_rows, np.zeros(part.num_rows))
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(names, pa.string()), pa.array(scores)], [*kept, "lang_pred", "score"])
+            none = np.zeros(part.num_rows)
+            names, scores, fit, n = learned.predict(part.column("text")) if learned.languages else (["und"] * part.num_rows, none, none, none)
+            found = [pa.array(names, pa.string()), pa.array(scores), pa.array(fit), pa.array(n.astype(np.int64))]
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *found], [*kept, "lang_pred", "score", "fit", "fit_words"])
 
-    schema = docs.select(*kept).schema.add("lang_pred", "string").add("score", "double")
+    schema = docs.select(*kept).schema.add("lang_pred", "string").add("score", "double").add("fit", "double").add("fit_words", "long")
     return docs.mapInArrow(rows, schema)
 
 
+def usual_fit(labelled: DataFrame, model: LanguageModel, learned_rows: int = 200, more_rows: int = 200) -> dict[str, tuple[float, float]]:
+    """Median fit of each language's labelled texts and the spread around it, for a text of one word.
+
+    Measured on up to ``more_rows`` texts beyond the ``learned_rows`` that ``train``
+    reads; where a language has under 30 of these, on all of them together.
+    """
+    found = identify(different_texts(labelled, learned_rows + more_rows), model).where("fit_words > 0 and lang = lang_pred")
+    texts: dict[str, list] = {}
+    for row in found.select("lang", "k", "fit", "fit_words").collect():
+        texts.setdefault(row[0], []).append(row[1:])
+    usual = {}
+    for lang, rows in texts.items():
+        new = [r for r in rows if r[0] > learned_rows]
+        _, fit, n = np.array(new if len(new) >= 30 else rows, float).T
+        middle = np.median(fit)
+        spread = 1.4826 * np.median(np.abs(fit - middle) * np.sqrt(np.minimum(n, STEADY_WORDS)))
+        usual[lang] = float(middle), float(max(spread, LEAST_SPREAD))
+    return usual
+
+
+def fits(usual: dict[str, tuple[float, float]]) -> Column:
+    """Whether a row of ``identify`` fits its predicted language about as well as labelled texts do.
+
+    The fewer words a text has, the more its fit may differ; a short text whose
+    language is merely ambiguous passes.
+    """
+    room = F.sqrt(F.least("fit_words", F.lit(STEADY_WORDS)))
+    passes = F.lit(True)
+    for lang, (middle, spread) in usual.items():
+        passes = F.when(F.col("lang_pred") == lang, (F.col("fit") - middle) * room >= -LARGEST_GAP * spread).otherwise(passes)
+    return (F.col("fit_words") > 0) & passes
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the third of the documents that is kept from training."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))

@@ -24,10 +24,11 @@ from bazaarlake.llm.vocabulary import read_model
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those whose language stays a coin toss."""
+    """Drop documents without letters and those that fit none of the languages learned from the labelled ones."""
     model = language_id.train(docs, read_model())
-    scored = language_id.identify(docs.withColumn("_text", F.col("text")), model)
-    return scored.where("lang_pred <> 'und' and score > 0.5").withColumnRenamed("_text", "text").select(*docs.columns)
+    usual = language_id.usual_fit(docs, model)
+    scored = language_id.identify(docs.select(F.struct(*docs.columns).alias("doc"), "text"), model)
+    return scored.where(language_id.fits(usual)).select("doc.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bazaarlake.llm import chat_format, decontamination, language_id, license_scan, mixing, ngram_join, personal_data, quality, token_counts, url_filter
 from bazaarlake.llm.tables import Shelf, components
 from bazaarlake.llm.vocabulary import read_model
@@ -118,6 +119,17 @@ def test_copies_do_not_fill_the_language_sample(spark):
     assert (words == language_id.train(copied.distinct(), read_model(), rows_per_language=10).chances).all()
 
 
+def test_documents_in_no_known_language_are_dropped(spark):
+    rng = random.Random(4)
+    said = {"en": "the house and then there was nothing with this thing on a table", "de": "der hund und die katze schlafen nicht auf einem stuhl in haus on a"}
+    known = [(lang, " ".join(rng.choices(words.split(), k=rng.randint(5, 200)))) for lang, words in said.items() for _ in range(60)]
+    # Made-up junk, and a language that the labelled documents lack.
+    junk = ["".join(rng.choices("qxzjkvwpfgh    ", k=2000)), " ".join(rng.choices("koira juoksee metsässä eikä kissa pysty nukkumaan yöllä".split(), k=300))]
+    docs = spark.createDataFrame([*known, *((None, x) for x in [*junk, "on a", "12"])], "lang string, text string")
+    kept = Counter(r.text for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect())
+    assert kept == Counter([*(text for _, text in known), "on a"])
+
+
 def test_license_notices(spark):
     text = "Some words. Released under the MIT license! Then this work is licensed under the GNU General Public License, version 3."
     found = {r.doc_id: [(x.license, x.start_word, x.end_word) for x in r.licenses] for r in license_scan.scan_licenses(documents(spark, [text, "the mit", "", None])).collect()}
