@@ -1,7 +1,7 @@
 """Allow or block web pages by their address.
 
 Site rules decide first. An address without a rule is judged by a weighted
-vocabulary: an Aho-Corasick automaton finds all its terms in host and path in
+vocabulary: an Aho-Corasick automaton finds all its terms in the whole address in
 one pass, a term counts only where it stands as a word of its own, and one
 strict term or several different soft ones block the page.
 """
@@ -71,13 +71,14 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = SITE_RULES,
     ``pages`` needs page_id and url; other columns are ignored. The longest
     fitting site rule decides and is named in ``rule``, for example ``net/``;
     otherwise ``rule`` is null and the vocabulary decides: one of ``strict`` or
-    ``soft_limit`` different terms of ``soft`` block. Without rules, null urls
-    and urls without ``://`` have empty parts and are allowed.
+    ``soft_limit`` different terms of ``soft`` block, wherever in the url they
+    stand. Null urls and urls without ``://`` have empty parts; null ones are
+    allowed.
     """
     host, path = host_and_path(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path")).fillna("", ["host", "path"])
+    parts = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), host.alias("host"), path.alias("path")).fillna("", ["host", "path"])
     ruled = parts.withColumn("fits", site_rule(F.col("host"), F.col("path"), rules))
-    by_terms = vocabulary_verdict(strict, soft, soft_limit)(F.lower(F.concat("host", "path")))
+    by_terms = vocabulary_verdict(strict, soft, soft_limit)(F.lower("url"))
     return ruled.withColumn("terms", by_terms).select("page_id", "host", "path", "fits.rule", F.coalesce("fits.verdict", "terms").alias("verdict"))
 
 

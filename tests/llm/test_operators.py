@@ -156,6 +156,12 @@ def test_url_verdicts(spark):
     assert [x[3] for x in found[3:]] == ["block", "allow", "block", "allow", "allow", "allow"]
 
 
+def test_terms_count_in_the_whole_url(spark):
+    urls = ["http://x.example.com/go?to=casino", "http://x.example.com/#free-bets", "casino.example.com/a", "http://x.example.com/go?to=casinos"]
+    found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block", "block", "block", "allow"]
+
+
 def test_text_statistics_and_outliers(spark):
     rng = random.Random(2)
     usual = [" ".join(rng.choices(WORDS, k=80)) for _ in range(300)]
