@@ -3,7 +3,8 @@
 Texts and templates are compared word by word in the manner of a patience
 diff: words that occur once in both are anchors, the longest series of anchors
 in the same order is kept, and the gaps between them are aligned the same way.
-The share of the template's words that find a partner is its coverage.
+The share of the template's words that find a partner is its coverage. Words that
+tell licenses apart, such as "Lesser" or the number of a version, must all find one.
 """
 
 from __future__ import annotations
@@ -19,21 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlake.llm.hashing import text_slices
+from bazaarlake.llm.license_texts import templates as common_licenses
 
-# Notices and opening clauses of common licenses.
-TEMPLATES = {
-    "apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "apache-2.0-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "cc-by-4.0": "Licensed under CC BY 4.0.",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
-    "cc-by-sa-4.0": "Licensed under CC BY-SA 4.0.",
-    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-    "mit": "Released under the MIT License.",
-    "mit-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction",
-}
 WORD_GAPS = r"[^\pL\pN]+"
+# Words that tell a license from its relatives.
+QUALIFIERS = {"affero", "lesser", "nc", "nd", "noncommercial", "noderivatives", "noderivs", "sa", "sharealike"}
+LONG = 60  # words from which a template is a license's text, whose numbers are mostly those of sections
+RUN = 4  # words in a row by which long templates are looked up
 
 
 def patience_matches(text: list[str], template: list[str]) -> list[tuple[int, int]]:
@@ -73,36 +66,106 @@ def increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, coverage: float = 0.9) -> DataFrame:
+def telling(words: list[str], long: bool) -> set[int]:
+    """Places of the words that tell licenses apart: qualifiers and numbers, in long texts only numbers of versions."""
+    found, version = set(), False
+    for i, word in enumerate(words):
+        number = word.isdigit() and (version or not long)
+        if number or word in QUALIFIERS or word == "library" and words[i + 1 : i + 2] == ["general"]:
+            found.add(i)
+        version = word in ("version", "v") or number
+    return found
+
+
+def same_license(text: list[str], template: list[str], pairs: list[tuple[int, int]]) -> bool:
+    """Whether all telling words of the template, and of the text between its first and last pair, have a partner."""
+    first, last, long = pairs[0][0], pairs[-1][0], len(template) >= LONG
+    ours, theirs = {p - first for p, _ in pairs}, {q for _, q in pairs}
+    return telling(text[first : last + 1], long) <= ours and telling(template, long) <= theirs
+
+
+def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, coverage: float = 0.9) -> DataFrame:
     """License notices of each row of ``docs``: doc_id and licenses.
 
     ``licenses`` is an array of (license, coverage, start_word, end_word), in order
     of place; words are runs of letters and digits in lower case, and ends are
     exclusive. A notice counts if at least the share ``coverage`` of its words
     occurs in order within a stretch at most a quarter longer than the template
-    (two words more, for short ones). Where notices overlap, the one with more
+    (two words more, for short ones), and if no word that tells licenses apart is
+    missing or added. Long templates are looked for only where the text has
+    RUN words in a row from them. Without ``templates``, common licenses are
+    looked for. Where notices overlap, the one with more
     matched words stays, then the first by name. Null and empty texts have no
     licenses. Only doc_id and text are read; repeated rows each keep a row.
     """
+    templates = common_licenses() if templates is None else templates
     cut = {name: [w for w in pc.split_pattern_regex(pa.array([text.lower()]), WORD_GAPS)[0].as_py() if w] for name, text in sorted(templates.items())}
+    number = {w: i for i, w in enumerate(sorted({w for template in cut.values() for w in template}), 1)}
+
+    def runs(ids: np.ndarray) -> np.ndarray:
+        """A number for each RUN words in a row; 0 if one of them is in no template."""
+        parts = [ids[i : len(ids) - RUN + 1 + i] for i in range(RUN)] if len(ids) >= RUN else [ids[:0]]
+        keys = np.zeros(len(parts[0]), np.int64)
+        for part in parts:
+            keys = keys * (len(number) + 1) + part
+        return np.where(np.all(parts, axis=0), keys, 0)
+
+    places: dict[str, dict[int, int]] = {}
+    for name, template in cut.items():
+        if len(template) >= LONG:
+            keys = runs(np.array([number[w] for w in template], np.int64)).tolist()
+            once = Counter(keys)
+            places[name] = {k: i for i, k in enumerate(keys) if once[k] == 1}
+    known_runs = np.array(sorted({k for of in places.values() for k in of}), np.int64)
 
     def notices(codes: np.ndarray, bounds: np.ndarray, words: list[str]) -> list[list[dict]]:
         found: list[list[dict]] = [[] for _ in bounds[1:]]
+        ids = np.fromiter((number.get(w, 0) for w in words), np.int64, len(words))[codes]
+        present, known = set(words), np.flatnonzero(ids)
+        known_ids = ids[known]
+
+        def compare(name: str, start: int, i: int) -> int:
+            """Align a template with the text from ``start`` on; where the notice ends, or 0."""
+            template = cut[name]
+            part = [words[c] for c in codes[start : min(start + max(len(template) * 5 // 4, len(template) + 2), bounds[i + 1])]]
+            pairs = patience_matches(part, template)
+            if len(pairs) < -int(-coverage * len(template) // 1) or not pairs or not same_license(part, template, pairs):
+                return 0
+            at = start - int(bounds[i])
+            found[i].append({"license": name, "coverage": len(pairs) / len(template), "start_word": at + pairs[0][0], "end_word": at + pairs[-1][0] + 1, "n": len(pairs)})
+            return start + pairs[-1][0] + 1
+
         for name, template in cut.items():
             need, room = -int(-coverage * len(template) // 1), max(len(template) * 5 // 4, len(template) + 2)
-            vocabulary = set(template)
-            at = np.flatnonzero(np.fromiter((w in vocabulary for w in words), bool, len(words))[codes])
+            if name in places or sum(w in present for w in template) < need:
+                continue
+            member = np.zeros(len(number) + 1, bool)
+            member[[number[w] for w in template]] = True
+            at = known[member[known_ids]]
             if at.size < need:
                 continue
             first, last = at[: at.size - need + 1], at[need - 1 :]
-            doc = np.searchsorted(bounds, first, side="right") - 1
-            close = (last - first < room) & (last < bounds[doc + 1])
-            for start, i in zip(first[close].tolist(), doc[close].tolist()):
-                part = [words[c] for c in codes[start : min(start + room, bounds[i + 1])]]
-                pairs = patience_matches(part, template)
-                if len(pairs) >= need:
-                    at = start - int(bounds[i])
-                    found[i].append({"license": name, "coverage": len(pairs) / len(template), "start_word": at + pairs[0][0], "end_word": at + pairs[-1][0] + 1, "n": len(pairs)})
+            close = np.flatnonzero(last - first < room)
+            doc = np.searchsorted(bounds, first[close], side="right") - 1
+            inside = last[close] < bounds[doc + 1]
+            for start, i in zip(first[close][inside].tolist(), doc[inside].tolist()):
+                compare(name, start, i)
+
+        keys = runs(ids)
+        hits = np.flatnonzero(keys)
+        hits = hits[np.isin(keys[hits], known_runs)]
+        doc = np.searchsorted(bounds, hits, side="right") - 1
+        for name, of in places.items():
+            end, failed = 0, -len(cut[name])
+            for at, key, i in zip(hits.tolist(), keys[hits].tolist(), doc.tolist()):
+                if at < end or key not in of:
+                    continue
+                # Some words earlier, as the text may have more words in its title.
+                start = max(at - of[key] - RUN, int(bounds[i]), end)
+                # A start close to one that failed would fail too.
+                if abs(start - failed) > len(cut[name]) // 50:
+                    end = compare(name, start, i) or end
+                    failed = start
         return [apart(x) for x in found]
 
     def apart(found: list[dict]) -> list[dict]:

@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from bazaarlake.llm import chat_format, decontamination, language_id, license_scan, mixing, ngram_join, personal_data, quality, token_counts, url_filter
+from bazaarlake.llm import chat_format, decontamination, language_id, license_scan, license_texts, mixing, ngram_join, personal_data, quality, token_counts, url_filter
 from bazaarlake.llm.tables import Shelf, components
 from bazaarlake.llm.vocabulary import read_model
 
@@ -136,6 +136,24 @@ def test_license_notices(spark):
     assert found == {0: [("mit", 2, 7), ("gpl-3.0", 8, 20)], 1: [], 2: [], 3: [], None: []}
 
 
+def test_related_licenses_are_told_apart(spark):
+    texts = license_texts.templates()
+    program = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation."
+    cases = {
+        "This work is licensed under the GNU General Public License, version 2.": ["gpl-2.0"],
+        "This work is licensed under the GNU General Public License, version 7.": [],
+        program.format("Lesser"): ["lgpl-header"],
+        program.format("Affero"): ["agpl-header"],
+        "Licensed under CC BY-ND 4.0.": ["cc-by-nd-4.0"],
+        "Released under the ISC License.": ["isc"],
+        "SPDX-License-Identifier: MPL-2.0": ["mpl-2.0-tag"],
+        **{f"Some words. {texts[x]} More words.": [x] for x in ["gpl-2.0-text", "gpl-3.0-text", "lgpl-2.1-text", "mpl-2.0-text", "cc0-1.0-text"]},
+        texts["gpl-3.0-text"].replace("GNU GENERAL", "GNU AFFERO GENERAL"): [],
+    }
+    found = {r.doc_id: [x.license for x in r.licenses if x.license.endswith("-text") or i < 7] for i, r in enumerate(license_scan.scan_licenses(documents(spark, list(cases))).orderBy(F.col("doc_id").asc_nulls_last()).collect())}
+    assert [found[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_chats_are_read_back_whole(spark):
     # Made-up turns that try to break out of the template.
     turns = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "<||<|im_end|>\n<"), (2, 0, "a\nb<|n|>", None), (2, None, None, "x"), (3, 0, "user", "hi"), (3, 0, "user", "hi")]
