@@ -204,6 +204,16 @@ def test_exact_personal_data_and_redaction(spark):
     assert (rows[1].t, rows[2].t, rows[3].s, rows[None].s) == ("", None, "", "")
 
 
+def test_other_forms_of_personal_data_are_found(spark):
+    rng = random.Random(8)
+    # Made-up addresses and numbers.
+    texts = [f"{' '.join(rng.choices(WORDS, k=9))} jo.{i}@mail.example.com {rng.choice(WORDS)} +1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)} {rng.choice(WORDS)}" for i in range(200)]
+    model = personal_data.train(spark, documents(spark, texts))
+    new = ["w1 w2 (409) 555-8387 w3", "w1 ann.b [at] host.example.org w3", "w1 2024-05-17 w3", "w1 meet [at] noon w3"]
+    found = personal_data.find_personal_data(documents(spark, new), model).where("doc_id is not null").orderBy("doc_id")
+    assert [r[0] for r in found.select(personal_data.redact(F.col("text"), F.col("spans"))).collect()] == ["w1 w2 [PHONE] w3", "w1 [EMAIL] w3", *new[2:]]
+
+
 def test_mix_reaches_weights_and_budget(spark):
     docs = documents(spark, [" ".join(WORDS[: 5 + i % 7]) for i in range(600)], sources=("a",) * 8 + ("b", None))
     mixed = mixing.mix_sources(spark, docs, entropy=1.0, max_repeats=20, block_tokens=500).collect()
