@@ -107,6 +107,8 @@ def judge_quality(spark: SparkSession, docs: DataFrame, limit: float = 50.0, lea
     or if the squared distance from the core of the document's group exceeds
     ``limit``. A group is a language and source; where these have fewer than
     ``least_rows`` sound documents, the language, and failing that all documents.
+    What is usual in a group is learned from all its sound documents, also those
+    that are judged by a smaller group.
     Nulls in lang and source are values of their own, a null text is empty and
     fails. ``docs`` needs doc_id, text, lang and source; others are ignored.
     Repeated rows each keep a row.
@@ -120,7 +122,9 @@ def judge_quality(spark: SparkSession, docs: DataFrame, limit: float = 50.0, lea
     sizes = sound.join(sound.groupBy("of_lang").agg(F.sum("count").alias("all_sources")), "of_lang")
     name = F.when(F.col("count") >= least_rows, F.col("of_source")).when(F.col("all_sources") >= least_rows, F.col("of_lang")).otherwise("all")
     names = shelf.put(sizes.select("of_source", name.alias("group")))
-    usual = shelf.put(stats.where("not base_failed").join(names, "of_source").select("group", *FEATURES))
+    # Each document counts in all groups it belongs to that some document is judged by.
+    levels = F.explode(F.array("of_source", "of_lang", F.lit("all"))).alias("group")
+    usual = shelf.put(stats.where("not base_failed").select(levels, *FEATURES).join(F.broadcast(names.select("group").distinct()), "group"))
 
     middle = usual.groupBy("group").agg(*(F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(FEATURES)))
     spread = {f"l{i}{j}": F.lit(LEAST_SPREAD[FEATURES[i]] if i == j else 0.0) for i in range(len(FEATURES)) for j in range(i + 1)}

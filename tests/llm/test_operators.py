@@ -180,6 +180,16 @@ def test_terms_count_in_the_whole_url(spark):
     assert [r.verdict for r in found] == ["block", "block", "block", "allow"]
 
 
+def test_small_sources_are_judged_by_their_whole_language(spark):
+    rng = random.Random(6)
+    usual = [" ".join(rng.choices(WORDS, k=80)) for _ in range(305)]
+    # Made-up junk that outnumbers the clean documents of its small source.
+    junk = [" ".join(x + "$$$" for x in rng.choices(WORDS, k=80)) for _ in range(5)]
+    rows = [(i, t, "en", "large" if i < 300 else "small" if i != 309 else "single") for i, t in enumerate(usual[:303] + junk + usual[303:304] + junk[:1])]
+    found = quality.judge_quality(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == {303, 304, 305, 306, 307, 309}
+
+
 def test_text_statistics_and_outliers(spark):
     rng = random.Random(2)
     usual = [" ".join(rng.choices(WORDS, k=80)) for _ in range(300)]
