@@ -214,6 +214,12 @@ def test_exact_personal_data_and_redaction(spark):
     assert (rows[1].t, rows[2].t, rows[3].s, rows[None].s) == ("", None, "", "")
 
 
+def test_phone_numbers_with_single_digits_in_brackets(spark):
+    # A made-up number.
+    found = personal_data.find_personal_data(documents(spark, ["+4 (9) 1 (5) 2 (3) 7 (8)"[:-1]]), personal_data.SpanModel()).where("doc_id = 0")
+    assert found.select(personal_data.span_list(F.col("exact"))).first()[0] == "phone:0:23"
+
+
 def test_other_forms_of_personal_data_are_found(spark):
     rng = random.Random(8)
     # Made-up addresses and numbers.
