@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaarlake.session import work_dir
@@ -30,6 +30,25 @@ class Shelf:
         return self.spark.read.schema(table.schema).parquet(path)
 
 
+def numbered(shelf: Shelf, rows: DataFrame, group: list[str] | None = None, order: list[str] | None = None) -> DataFrame:
+    """``rows`` with a column rank: each row's place among those of its group, from 0.
+
+    Rows are dealt to tasks by ranges of group and order, so that a large group
+    spreads over many tasks. Without an order they keep the places they have.
+    Ties get different ranks. The group columns must not be null.
+    """
+    group, keys = group or [], [*(group or []), *(order or [])]
+    if order:
+        rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    rows = shelf.put(rows.withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33).alias("_part")
+    runs = rows.groupBy(*group, part).agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(*group, "_part", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    placed = rows.select("*", part).join(runs, [*group, "_part"])
+    return placed.select(*(c for c in rows.columns if c != "_at"), (F.col("_at") + F.col("_shift")).alias("rank"))
+
+
 def bitmap(values: DataFrame, column: str) -> np.ndarray:
     """BITS bits, set where a value of the long column falls.
 
