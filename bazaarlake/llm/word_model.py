@@ -5,7 +5,7 @@ three levels; all other words share one branch of the first level, within which
 their counts decide. A word's probability is the product of the choices on the way to
 it. Each choice is a maximum-entropy distribution over the branches: how often they
 are taken in all, times one factor for the word before and one for the word before that, with the word between
-skipped. These factors lie in a table of fixed size, at rows found by hashing.
+skipped. These factors lie in a table that grows with the corpus, at rows found by hashing.
 
 Training passes over all texts once, in rounds over separate parts of them. In a
 round every task adds up, for its texts, how often each weight's branch was taken and
@@ -34,7 +34,8 @@ WAYS = 32  # branches of a node
 RARE = WAYS - 1  # first branch of all words without a leaf
 LEAVES = RARE * WAYS * WAYS
 HELD = 1 << 19  # word counts that a task holds at most
-ROW_BITS = 16  # the weights have 2 ** ROW_BITS rows
+ROWS_FOR = 1 << 10  # training words for each row of weights, so that the model grows with the corpus
+MOST_ROWS = 1 << 18  # so that weights and both tables of a round take 100 MB at most in a task
 ROUNDS = 3
 STEP = 0.5  # part of the way to each weight's own optimum; several weights share the work
 DOUBT = 0.5  # count added to both observed and expected ones
@@ -95,7 +96,7 @@ class WordModel:
         first[RARE] = left + 1
         branches = np.concatenate([first, taken.reshape(WAYS * WAYS, WAYS).sum(1), taken]).reshape(-1, WAYS)
         usual = np.log(np.maximum(branches, 1e-9) / np.maximum(branches.sum(1, keepdims=True), 1e-9))
-        return cls(words, counts, leaves, total, different, left + different - len(frequent) + 1, usual.astype(np.float32), np.zeros((1 << ROW_BITS, WAYS), np.float32))
+        return cls(words, counts, leaves, total, different, left + different - len(frequent) + 1, usual.astype(np.float32), np.zeros((min(total // ROWS_FOR + SLICES, MOST_ROWS) // SLICES * SLICES, WAYS), np.float32))
 
     def look_up(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count and leaf of each word, -1 where the model holds none."""
@@ -120,8 +121,9 @@ class WordModel:
         for places, nodes, branches in levels:
             for a in range(0, len(places), AT_ONCE):
                 some, node = places[a : a + AT_ONCE], nodes[a : a + AT_ONCE]
-                rows = ((surroundings[:, some] + node.astype(np.uint64) * _ODD_TOO) * _ODD) >> np.uint64(64 - ROW_BITS)
-                yield some, rows.astype(np.uint16), node, branches[a : a + AT_ONCE]
+                mixed = ((surroundings[:, some] + node.astype(np.uint64) * _ODD_TOO) * _ODD) >> np.uint64(32)
+                rows = (mixed * np.uint64(len(self.weights))) >> np.uint64(32)
+                yield some, rows.astype(np.min_scalar_type(len(self.weights))), node, branches[a : a + AT_ONCE]
 
     def chances(self, rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All branches' scores and their exponentials, whose sum makes probabilities of them."""
@@ -149,7 +151,7 @@ class WordModel:
             for of_feature in rows:
                 order = np.argsort(of_feature, kind="stable")
                 sorted_rows = of_feature[order]
-                starts = np.flatnonzero(np.diff(sorted_rows, prepend=sorted_rows[0] + np.uint16(1)))
+                starts = np.flatnonzero(np.diff(sorted_rows, prepend=~sorted_rows[0]))
                 expected[sorted_rows[starts]] += np.add.reduceat(shares.take(order, axis=0), starts)
         if taken:
             seen += np.bincount(np.concatenate(taken), minlength=seen.size).reshape(seen.shape)
