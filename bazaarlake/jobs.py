@@ -378,6 +378,13 @@ def events_watermark_load(spark: SparkSession, lake_dir: str, out_dir: str | Non
     return watermark_load(spark, lake_dir, out_dir, "events")
 
 
+def incremental_feed_load(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load all four feeds past their watermarks into the lake at ``out_dir``; returns the account per load."""
+    lake = Lake(spark, lake_dir)
+    feeds = {feed: lake.feed(feed) for feed in INITIAL_WATERMARKS}
+    return loads.incremental_feed_load(spark, feeds, out_dir or work_dir(spark, "incremental"), INITIAL_WATERMARKS)
+
+
 def bronze_registration(spark: SparkSession, lake_dir: str, database: str = "bronze") -> DataFrame:
     """Register the bronze locations as external tables and count their
     rows by name."""

@@ -25,16 +25,17 @@ from bazaarlake.schemas import FEED_KEYS, WIRE_FIELDS, bronze_schema
 from bazaarlake.sources import pages as P
 
 
-def append_load(batch: DataFrame, table_path: str, load_id: int | None = None) -> None:
+def append_load(batch: DataFrame, table_path: str, load_id: int | None = None, by: str = "_load_id") -> None:
     """Append ``batch`` to the bronze table at ``table_path``, stamped with
     ``load_id`` (or carrying its own ``_load_id`` column). Duplicates are
     kept; a load id already present is replaced as a whole. Rows are gathered
-    by load first, so that a load is few files; a large load is split."""
+    by load first, so that a load is few files; a large load is split. A table of
+    many small loads may have a folder for each value of another column, ``by``."""
     df = batch if load_id is None else batch.withColumn("_load_id", F.lit(load_id).cast("bigint"))
     (
-        df.hint("rebalance", F.col("_load_id")).write.mode("overwrite")
+        df.hint("rebalance", F.col(by)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_load_id")
+        .partitionBy(by)
         .parquet(table_path)
     )
 
@@ -125,6 +126,17 @@ def stored_watermark(spark: SparkSession, state_dir: str, feed: str) -> Row | No
     return s.filter(F.col("feed") == feed).orderBy(F.col("run").desc()).first()
 
 
+_ACCOUNT = T.StructType(
+    [
+        T.StructField("load_id", T.LongType()),
+        T.StructField("offered", T.LongType()),
+        T.StructField("kept", T.LongType()),
+        T.StructField("watermark", T.TimestampType()),
+        T.StructField("run", T.LongType()),
+    ]
+)
+
+
 def watermark_load(
     spark: SparkSession,
     batches: DataFrame,
@@ -146,25 +158,58 @@ def watermark_load(
     ``lookback_seconds`` re-admits rows that far behind the mark, for late
     data; staging's latest-per-key makes the overlap harmless.
 
-    The new watermark is stored only after the rows are written. A run that
-    stops in between is repeated by the next one, which replaces its loads.
+    The table has a folder for each run of this job, however many loads it took.
+    What each load offered and what was kept is stored with it (``load_account``). The new
+    watermark is stored last. A run that stops before that is repeated by the next
+    one, which replaces its folder.
     """
     _, cursor = FEED_KEYS[feed]
     last = stored_watermark(spark, state_dir, feed)
+    run = 0 if last is None else last.run + 1
     w0 = parse_timestamp(F.lit(initial)) if last is None else F.lit(last.watermark)
     new = F.lit(True) if last is None else F.col("_load_id") > last.last_load
     rows = batches.filter(new).withColumn("__c", parse_timestamp(cursor))
-    per_load = rows.groupBy("_load_id").agg(F.max("__c").alias("__m"))
+    per_load = rows.groupBy("_load_id").agg(F.max("__c").alias("__m"), F.count(F.lit(1)).alias("offered"))
     w = Window.orderBy("_load_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_load.select("_load_id", F.greatest(w0, F.max("__m").over(w)).alias("__mark"))
+    marks = per_load.select("*", F.greatest(w0, F.max("__m").over(w)).alias("__mark"))
     mark = F.col("__mark") - F.make_dt_interval(secs=F.lit(lookback_seconds))
-    kept = rows.join(marks, "_load_id").filter(F.col("__c") > mark)
-    append_load(kept.select(*batches.columns), table_dir)
-    end = per_load.agg(F.greatest(F.max("__m"), w0).alias("watermark"), F.max("_load_id").alias("last_load")).first()
+    kept = rows.join(marks.select("_load_id", "__mark"), "_load_id").filter(F.col("__c") > mark)
+    append_load(kept.select(*batches.columns, F.lit(run).alias("run")), table_dir, None, "run")
+
+    stored = spark.read.schema(bronze_schema(feed).add("run", "long")).parquet(table_dir)
+    stored = stored.filter(F.col("run") == run).select(*batches.columns)
+    account = marks.join(stored.groupBy("_load_id").agg(F.count(F.lit(1)).alias("kept")), "_load_id", "left")
+    account = account.select(F.col("_load_id").alias("load_id"), "offered", F.coalesce("kept", F.lit(0)).alias("kept"),
+                             F.greatest("__mark", "__m").alias("watermark"), F.lit(run).alias("run"))
+    append_load(account, f"{table_dir}_account", None, "run")
+    end = load_account(spark, table_dir).filter(F.col("run") == run).agg(
+        F.max("watermark").alias("watermark"), F.max("load_id").alias("last_load")).first()
     if end.last_load is not None:
-        state = [(feed, end.watermark, end.last_load, 0 if last is None else last.run + 1)]
+        state = [(feed, end.watermark, end.last_load, run)]
         spark.createDataFrame(state, _WATERMARKS).coalesce(1).write.mode("append").parquet(state_dir)
-    return read_bronze(spark, table_dir, feed).filter(new).select(*batches.columns)
+    return stored
+
+
+def load_account(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per load taken into the table: rows offered and kept, and the watermark after it."""
+    return spark.read.schema(_ACCOUNT).parquet(f"{table_dir}_account")
+
+
+def incremental_feed_load(spark: SparkSession, feeds: dict[str, DataFrame], root: str, initial: dict[str, str]) -> DataFrame:
+    """Take the new loads of several feeds into the lake at ``root``, each past its own watermark.
+
+    Returns the account of all loads taken so far. Stopping at any point and starting
+    again gives the same tables and the same account.
+    """
+    accounts = []
+    for feed, batches in feeds.items():
+        table = f"{root}/bronze_{feed}.parquet"
+        watermark_load(spark, batches, feed, table, f"{root}/state", initial[feed])
+        accounts.append(load_account(spark, table).select(F.lit(feed).alias("feed"), "load_id", "offered", "kept", "watermark"))
+    out = accounts[0]
+    for account in accounts[1:]:
+        out = out.unionByName(account)
+    return out
 
 
 # The hourly ingest of raw pages.
