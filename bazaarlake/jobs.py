@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlake.lake import Lake
-from bazaarlake.plans import audits, build, dashboard, follow_ups, history, incremental, lookups, reports
-from bazaarlake.plans.model import Model
+from bazaarlake.plans import audits, build, dashboard, descriptions, follow_ups, history, incremental, lookups, releases, reports
+from bazaarlake.plans.model import GOLD_TABLES, SILVER_TABLES, Model
 from bazaarlake.schemas import bronze_schema
 from bazaarlake.session import work_dir
 from bazaarlake.sources import catalog, loads, pages
@@ -416,8 +416,30 @@ def column_statistics(spark: SparkSession, lake_dir: str) -> DataFrame:
     return build.gold_column_statistics(Model.at(spark, lake_dir))
 
 
-def checked_build(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return build.checked_build(spark, lake_dir, work_dir(spark, "build"))
+def checked_build(spark: SparkSession, lake_dir: str, history_dir: str | None = None) -> DataFrame:
+    """The declared data checks; gold is published if all pass. Pass the same
+    ``history_dir`` each time to keep the listing history between builds."""
+    return build.checked_build(spark, lake_dir, work_dir(spark, "build"), history_dir)
+
+
+def successive_builds(spark: SparkSession, lake_dir: str, root: str | None = None) -> DataFrame:
+    """One transform build per full extract, sharing the listing history stored under ``root``."""
+    return releases.successive_builds(spark, lake_dir, root or work_dir(spark, "builds"))
+
+
+def trial_build(spark: SparkSession, lake_dir: str, schema: str = "ci") -> DataFrame:
+    """Build everything in one schema and compare its gold tables with production."""
+    return releases.trial_build(spark, lake_dir, work_dir(spark, "trial"), schema)
+
+
+def data_dictionary(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Publish silver and gold, and list all their columns with descriptions and filled rows."""
+    work = work_dir(spark, "dictionary")
+    catalog.register_bronze(spark, lake_dir, "bronze", f"{work}/bronze.db")
+    build.create_views(spark, "silver", work)
+    m = Model.at(spark, lake_dir)
+    build.publish_gold(spark, {n: getattr(m, n) for n in GOLD_TABLES}, "gold", work)
+    return descriptions.data_dictionary(spark, [f"silver.{n}" for n in SILVER_TABLES] + [f"gold.{n}" for n in GOLD_TABLES])
 
 
 # follow-ups

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bazaarlake.schemas import PAGES_SCHEMA, bronze_schema
 from bazaarlake.session import ensure_utc
@@ -28,6 +29,7 @@ BRONZE_TABLES = {
 class Lake:
     spark: SparkSession
     root: str
+    until: int | None = None  # later load runs are not seen
 
     def __post_init__(self) -> None:
         ensure_utc(self.spark)
@@ -38,9 +40,12 @@ class Lake:
 
     def feed(self, feed: str) -> DataFrame:
         """Bronze rows of one feed (users, listings, transactions, events)."""
-        return self.spark.read.schema(bronze_schema(feed)).parquet(
+        return self._seen(self.spark.read.schema(bronze_schema(feed)).parquet(
             self.path(BRONZE_TABLES[feed])
-        )
+        ))
+
+    def _seen(self, rows: DataFrame) -> DataFrame:
+        return rows if self.until is None else rows.filter(F.col("_load_id") <= self.until)
 
     def users(self) -> DataFrame:
         return self.feed("users")
@@ -56,9 +61,9 @@ class Lake:
 
     def extracts(self) -> DataFrame:
         """All full extracts; each ``_load_id`` is one extract."""
-        return self.spark.read.schema(bronze_schema("listings")).parquet(
+        return self._seen(self.spark.read.schema(bronze_schema("listings")).parquet(
             self.path("listing_extracts")
-        )
+        ))
 
     def pages(self) -> DataFrame:
         return self.spark.read.schema(PAGES_SCHEMA).parquet(self.path("feed_pages"))

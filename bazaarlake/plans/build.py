@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bazaarlake.operators import quality
 from bazaarlake.plans.audits import EVENT_TYPES, LISTING_STATUSES
+from bazaarlake.plans.descriptions import TABLES, column_descriptions
 from bazaarlake.plans.history import fold_extracts
 from bazaarlake.plans.model import GOLD_TABLES, Model
 from bazaarlake.sources import catalog
@@ -79,15 +80,20 @@ def view_sql(bronze: str, schema: str) -> dict[str, str]:
     }
 
 
+def create_views(spark: SparkSession, schema: str, work: str, bronze: str = "bronze") -> None:
+    """Create or replace the ten described views in ``schema`` over the registered ``bronze`` tables."""
+    catalog.ensure_database(spark, schema, f"{work}/{schema}.db")
+    for name, sql in view_sql(bronze, schema).items():
+        catalog.create_view(spark, f"{schema}.{name}", sql, TABLES[name], column_descriptions(name, spark.sql(sql).columns))
+
+
 def publish_views(
     spark: SparkSession, lake_dir: str, work: str, schema: str = "silver", bronze: str = "bronze"
 ) -> DataFrame:
     """Register bronze, create or replace the ten views in ``schema`` and
     return the row count read through each view."""
     catalog.register_bronze(spark, lake_dir, bronze, f"{work}/{bronze}.db")
-    catalog.ensure_database(spark, schema, f"{work}/{schema}.db")
-    for name, sql in view_sql(bronze, schema).items():
-        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {sql}")
+    create_views(spark, schema, work, bronze)
     counts = catalog.row_counts(spark, [f"{schema}.{v}" for v in VIEW_NAMES], "view_name")
     return counts.select(
         F.lit(schema).alias("schema_name"),
@@ -96,33 +102,24 @@ def publish_views(
     )
 
 
-# Descriptions attached to the published gold tables.
-GOLD_DOCS = {
-    "dim_users": ("One row per user, with lifetime listing and sale counts as seller.", {
-        "user_id": "user key", "registered_at": "account creation time (UTC)",
-        "lifetime_listings": "listings ever offered by the user",
-        "lifetime_sales": "sales made by the user as seller",
-    }),
-    "dim_listings": ("Current state of every listing ever seen.", {
-        "listing_id": "listing key", "current_price_eur": "latest asking price",
-        "hours_on_market": "whole hours from creation to the last change",
-        "is_sold": "status is exactly sold",
-    }),
-    "fct_transactions": ("One row per sale with the current listing's attributes.", {
-        "transaction_id": "sale key", "sold_at": "time of sale (UTC)", "sold_date": "UTC date of sale",
-        "hours_to_sell": "whole hours from listing creation to sale; null for unknown listings",
-    }),
-    "fct_events": ("One row per behaviour event with the listing's category, brand and city.", {
-        "event_id": "event key", "event_date": "UTC date of the event",
-    }),
-}
-
-
-def publish_gold(spark: SparkSession, frames: dict[str, DataFrame], database: str, work: str) -> None:
+def publish_gold(
+    spark: SparkSession, frames: dict[str, DataFrame], database: str, work: str, statistics: bool = True
+) -> dict[str, str]:
+    """Write and publish the four gold tables; returns where their files lie."""
+    catalog.ensure_database(spark, database, f"{work}/{database}.db")
+    return {
+        name: catalog.publish_table(spark, frames[name], f"{database}.{name}", f"{work}/tables", TABLES[name],
+                                    column_descriptions(name, frames[name].columns), statistics)
+        for name in GOLD_TABLES
+    }
+
+
+def release_gold(spark: SparkSession, candidate: dict[str, str], database: str, work: str) -> None:
+    """Publish gold tables from files already written and checked."""
     catalog.ensure_database(spark, database, f"{work}/{database}.db")
-    for name in GOLD_TABLES:
-        desc, cols = GOLD_DOCS[name]
-        catalog.publish_table(spark, frames[name], f"{database}.{name}", f"{work}/tables", desc, cols)
+    for name, path in candidate.items():
+        schema = spark.read.parquet(path).schema
+        catalog.publish_files(spark, f"{database}.{name}", path, schema, TABLES[name], column_descriptions(name, schema.names))
 
 
 def publish_gold_tables(spark: SparkSession, m: Model, work: str, database: str = "gold") -> DataFrame:
@@ -233,7 +230,7 @@ def metric_view_sql(gold: str) -> dict[str, str]:
     }
 
 
-def checked_build(spark: SparkSession, lake_dir: str, work: str) -> DataFrame:
+def checked_build(spark: SparkSession, lake_dir: str, work: str, history_dir: str | None = None) -> DataFrame:
     """Bronze to silver, snapshot and gold with the declared checks.
 
     Gold is rebuilt into a candidate database first and the checks run on
@@ -242,9 +239,9 @@ def checked_build(spark: SparkSession, lake_dir: str, work: str) -> DataFrame:
     """
     m = Model.at(spark, lake_dir)
     publish_views(spark, lake_dir, work, "silver", "bronze")
-    fold_extracts(spark, m.lake.extracts(), f"{work}/listings_scd2")
+    fold_extracts(spark, m.lake.extracts(), history_dir or f"{work}/listings_scd2")
     frames = {n: getattr(m, n) for n in GOLD_TABLES}
-    publish_gold(spark, frames, "gold_candidate", work)
+    written = publish_gold(spark, frames, "gold_candidate", work, statistics=False)
     cand = {n: spark.table(f"gold_candidate.{n}") for n in GOLD_TABLES}
     checks = declared_checks(
         m.users, m.transactions, m.events, m.listings_current, m.listing_price_history,
@@ -254,7 +251,7 @@ def checked_build(spark: SparkSession, lake_dir: str, work: str) -> DataFrame:
     checks.write.mode("errorifexists").parquet(results_path)
     results = spark.read.parquet(results_path)
     if results.filter(~F.col("passed")).isEmpty():
-        publish_gold(spark, cand, "gold", work)
+        release_gold(spark, written, "gold", work)
         for name, sql in metric_view_sql("gold").items():
             spark.sql(f"CREATE OR REPLACE VIEW gold.{name} AS {sql}")
     return results
