@@ -25,6 +25,7 @@ from bazaarlake.llm.hashing import text_slices
 from bazaarlake.llm.vocabulary import read_model
 
 LONGEST = 30  # letters handled at once; longer words are cut into parts of this length
+WORDS_AT_ONCE = 4000  # words whose cuts are held at once while learning
 KEPT_WORDS = 1_000_000  # words whose scores are kept in a task before it starts anew
 STEADY_WORDS = 100  # up to this length the fit of texts varies less with each word
 LEAST_SPREAD = 1.25  # smallest spread of the fit assumed, so that uniform texts do not shut out slightly odd ones
@@ -85,14 +86,19 @@ class Lattice:
 
 
 def learn_pieces(words: list[str], counts: np.ndarray, pieces: dict[str, int], turns: int = 4) -> np.ndarray:
-    """Piece probabilities, one column per language, from word counts of the same shape."""
-    lattice = Lattice(words, pieces)
+    """Piece probabilities, one column per language, from word counts of the same shape.
+
+    Words are handled WORDS_AT_ONCE at a time, as all their cuts together take much memory.
+    """
     chances = np.full((len(pieces) + 1, counts.shape[1]), 1 / (len(pieces) + 1))
-    owner = np.searchsorted(lattice.last, lattice.start)
     for _ in range(turns):
-        ahead, behind = lattice.forward(chances), lattice.backward(chances)
-        used = ahead[lattice.start] * chances[lattice.piece] * behind[lattice.end] * (counts / ahead[lattice.last])[owner]
-        sums = np.stack([np.bincount(lattice.piece, x, minlength=len(chances)) for x in used.T], 1) + 0.01
+        sums = np.full(chances.shape, 0.01)
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            lattice = Lattice(words[first : first + WORDS_AT_ONCE], pieces)
+            owner = np.searchsorted(lattice.last, lattice.start)
+            ahead, behind = lattice.forward(chances), lattice.backward(chances)
+            used = ahead[lattice.start] * chances[lattice.piece] * behind[lattice.end] * (counts[first : first + WORDS_AT_ONCE] / ahead[lattice.last])[owner]
+            sums += np.stack([np.bincount(lattice.piece, x, minlength=len(chances)) for x in used.T], 1)
         chances = sums / sums.sum(0)
     return chances
 

@@ -156,16 +156,15 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, cove
         hits = hits[np.isin(keys[hits], known_runs)]
         doc = np.searchsorted(bounds, hits, side="right") - 1
         for name, of in places.items():
-            end, failed = 0, -len(cut[name])
+            end, tried = 0, -1
             for at, key, i in zip(hits.tolist(), keys[hits].tolist(), doc.tolist()):
                 if at < end or key not in of:
                     continue
                 # Some words earlier, as the text may have more words in its title.
                 start = max(at - of[key] - RUN, int(bounds[i]), end)
-                # A start close to one that failed would fail too.
-                if abs(start - failed) > len(cut[name]) // 50:
+                if start != tried:
                     end = compare(name, start, i) or end
-                    failed = start
+                    tried = start
         return [apart(x) for x in found]
 
     def apart(found: list[dict]) -> list[dict]:

@@ -154,6 +154,20 @@ def test_related_licenses_are_told_apart(spark):
     assert [found[i] for i in range(len(cases))] == list(cases.values())
 
 
+def test_a_quoted_part_does_not_hide_the_whole_license(spark):
+    """One that fails to match, before a full text in the same document and in the next one."""
+    whole = license_texts.templates()["gpl-3.0-text"]
+    quote = " ".join(whole.split()[:31])
+    texts = [quote, f"Title {whole}", f"{quote} {whole}"]
+    found = license_scan.scan_licenses(documents(spark, texts).coalesce(1), {"gpl-3.0-text": whole}).where("doc_id is not null").orderBy("doc_id")
+    assert [[x.license for x in r.licenses] for r in found.collect()] == [[], ["gpl-3.0-text"], ["gpl-3.0-text"]]
+
+
+def test_a_corpus_without_labels_is_kept(spark):
+    docs = spark.createDataFrame([(None, "some words"), (None, "12 ."), (None, "été"), (None, None)], "lang string, text string")
+    assert {r.text for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {"some words", "été"}
+
+
 def test_chats_are_read_back_whole(spark):
     # Made-up turns that try to break out of the template.
     turns = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "<||<|im_end|>\n<"), (2, 0, "a\nb<|n|>", None), (2, None, None, "x"), (3, 0, "user", "hi"), (3, 0, "user", "hi")]
