@@ -9,6 +9,9 @@ parsed with the declared schema of their feed.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,27 +84,35 @@ def item_json(pages: DataFrame, feed: str) -> DataFrame:
 
 
 def inferred_schema_load(spark: SparkSession, pages: DataFrame, feed: str, table_dir: str) -> DataFrame:
-    """Load items with no declared schema, one load at a time.
+    """Load items with no declared schema into the table at ``table_dir``.
 
-    Each load's item text is staged as JSON lines, its schema inferred from
-    the values, and the rows written to ``table_dir`` under their
-    ``load_id``, in place of earlier ones of the same load. The table is read back merging the schemas of all loads, so
-    a field that appears in later loads is a column that is null for older
-    rows. Known wire fields come first, in wire order.
+    The items' text is kept as it came, in a folder per load that replaces an earlier
+    one of the same load. One schema is inferred over all loads: a field that only
+    some loads have is a column that is null elsewhere, numbers are widened where loads
+    differ, and a field without any value is a null text column. The table has a
+    folder for each schema, so new loads are added to it until they change the schema,
+    which writes all loads anew. Known wire fields come first, in wire order.
     """
+    staged, dynamic = f"{table_dir}/json", {"partitionOverwriteMode": "dynamic"}
     items = item_json(pages, feed)
-    loads = [r.load_id for r in items.select("load_id").distinct().orderBy("load_id").collect()]
-    staged = f"{table_dir}/_staged_json"
-    items.write.mode("overwrite").partitionBy("load_id").text(staged)
-    table = f"{table_dir}/table"
-    for load_id in loads:
-        # A field without any value takes its type from the other loads.
-        batch = spark.read.json(f"{staged}/load_id={load_id}", dropFieldIfAllNull=True)
-        batch.write.mode("overwrite").parquet(f"{table}/load_id={load_id}")
-    merged = spark.read.option("mergeSchema", "true").parquet(table)
-    wire = [f.name for f in WIRE_FIELDS[feed] if f.name in merged.columns]
-    extra = sorted(c for c in merged.columns if c not in wire and c != "load_id")
-    return merged.select(*wire, *extra, F.col("load_id").cast("bigint"))
+    items.write.mode("overwrite").options(**dynamic).partitionBy("load_id").text(staged)
+    rows = spark.read.json(staged)
+    if "load_id" not in rows.columns:  # no load so far
+        return spark.createDataFrame([], wire_schema(feed).add("load_id", "long"))
+    wire = [f.name for f in WIRE_FIELDS[feed] if f.name in rows.columns]
+    extra = sorted(c for c in rows.columns if c not in wire and c != "load_id")
+    rows = rows.select(*wire, *extra, F.col("load_id").cast("bigint"))
+    table = f"{table_dir}/table-{hashlib.md5(rows.schema.json().encode()).hexdigest()[:12]}"
+    try:
+        written = {r.load_id for r in spark.read.schema(rows.schema).parquet(table).select("load_id").distinct().collect()}
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        written = set()
+    same = written - {r.load_id for r in items.select("load_id").distinct().collect()}  # one value per load
+    new = rows.filter(~F.col("load_id").isin(*same)) if same else rows
+    new.write.mode("overwrite").options(**dynamic).partitionBy("load_id").parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
 
 
 def page_chain_items(pages: DataFrame, feed: str) -> DataFrame:

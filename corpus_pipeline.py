@@ -24,8 +24,13 @@ from bazaarlake.llm.vocabulary import read_model
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those that fit none of the languages learned from the labelled ones."""
+    """Drop documents without letters and those that fit none of the languages learned from the labelled ones.
+
+    Where no document has a label, all those with letters stay.
+    """
     model = language_id.train(docs, read_model())
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     usual = language_id.usual_fit(docs, model)
     scored = language_id.identify(docs.select(F.struct(*docs.columns).alias("doc"), "text"), model)
     return scored.where(language_id.fits(usual)).select("doc.*")

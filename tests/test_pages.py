@@ -76,6 +76,23 @@ def test_inferred_schema_adds_late_field(spark, odd, tmp_path):
     assert out.filter((F.col("load_id") == first) & F.col("shipping_option").isNotNull()).count() == 0
 
 
+def test_inferred_schema_widens_numbers_and_keeps_empty_fields(spark, tmp_path):
+    """Whole-number prices in one load, decimals in a later one, and a field that never has a value."""
+
+    def load(load_id, *prices):
+        items = [{"listing_id": f"l{i}", "price_eur": p, "brand": None} for i, p in enumerate(prices)]
+        return ("listings", *_page(load_id, 0, None, items, None)[1:])
+
+    def taken(*loads):
+        out = P.inferred_schema_load(spark, spark.createDataFrame(loads, PAGES_SCHEMA), "listings", str(tmp_path))
+        return dict(out.dtypes), sorted((r.load_id, r.price_eur, r.brand) for r in out.collect())
+
+    assert taken(load(1, 5, 7)) == ({"listing_id": "string", "price_eur": "bigint", "brand": "string", "load_id": "bigint"}, [(1, 5, None), (1, 7, None)])
+    types, rows = taken(load(2, 2.5))
+    assert types["price_eur"] == "double" and rows == [(1, 5.0, None), (1, 7.0, None), (2, 2.5, None)]
+    assert taken(load(2, 3.5), load(3, 1))[1] == [(1, 5.0, None), (1, 7.0, None), (2, 3.5, None), (3, 1.0, None)]
+
+
 def test_keyset_pages_concatenate_to_the_ordered_feed(spark, small):
     from bazaarlake import jobs
     from bazaarlake.plans.staging import STG_USERS_SQL
