@@ -35,21 +35,24 @@ from pyspark.sql.types import StructType
 from bazaarlake.llm.hashing import shingle_sets, text_slices
 from bazaarlake.llm.tables import Shelf, bitmap, components, in_bitmap
 
-COUNTERS = 1 << 20  # counters for the frequency order; any order gives the same links
-COUNTER_ROWS = 16  # rows that hold them
+COUNTERS = 1 << 23  # counters for the frequency order; any order gives the same links
+COUNTER_ROWS = 32  # rows that hold them
 NEIGHBOURS = 8  # classes that each one is compared with in a turn of linear cost
 RANGES = 16  # bars of a set's histogram by hash
 BAR = 16  # most shingles that a bar of the fine histogram stands for on average, in long sets
 
 
 def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
-    """log2 of the number of documents behind each shingle counter (1 MB, whatever the corpus)."""
+    """Four times log2 of the number of documents behind each shingle counter (8 MB, whatever the corpus).
+
+    Each task returns all counters, so there are only as many tasks as the cluster runs at once.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.uint32)
         for part in text_slices(batches, "text"):
             sets = list(shingle_sets(part.column("text"), width))
-            total += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
+            np.add.at(total, (np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), np.uint32(1))
         salt = int(np.random.default_rng(total.sum()).integers(64))
         rows = [x.tobytes() for x in np.split(total, COUNTER_ROWS)]
         yield pa.RecordBatch.from_pydict({"row": pa.array(range(COUNTER_ROWS), pa.int32()), "salt": pa.array([salt] * COUNTER_ROWS, pa.int32()), "counts": pa.array(rows, pa.binary())})
@@ -63,12 +66,12 @@ def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
         clipped = [np.minimum(x, 2**32 - 1).astype(np.uint32).tobytes() for x in totals.values()]
         yield pa.RecordBatch.from_pydict({"row": pa.array(totals, pa.int32()), "counts": pa.array(clipped, pa.binary())})
 
-    counted = docs.select("text").mapInArrow(count, "row int, salt int, counts binary")
+    counted = docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(count, "row int, salt int, counts binary")
     summed = counted.repartition("row", "salt").mapInArrow(add, "row int, counts binary").repartition("row").mapInArrow(add, "row int, counts binary")
     levels = np.zeros(COUNTERS, np.uint32)
     for row, counts in summed.collect():
         levels.reshape(COUNTER_ROWS, -1)[row] = np.frombuffer(counts, np.uint32)
-    return np.log2(np.maximum(levels, 1)).astype(np.uint8)
+    return (4 * np.log2(np.maximum(levels, 1))).astype(np.uint8)
 
 
 def _fine_bars(found: np.ndarray) -> bytes:
@@ -228,11 +231,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     held = shelf.put(held)
     # Sets that link differ in size by one band at most, so only near bands of two groups meet.
     held = held.withColumn("band", F.floor(F.log(F.col("posting.n")) / math.log(100 / percent) + 1e-9) if percent < 100 else F.col("posting.n"))
-    roots = held.select("shingle", "root", "band").distinct()
-    others = roots.select("shingle", F.col("root").alias("other"), F.col("band").alias("other_band"), F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
-    across = roots.join(others, ["shingle", "band"]).where("root < other")
+    # The smaller set of a pair must have the shared shingle even earlier than its prefix ends.
+    early = held.where(F.col("posting.at") <= F.col("posting.n") - _least_overlap(F.col("posting.n"), F.col("posting.n"), percent))
+    early = early.select("shingle", F.col("root").alias("other"), F.col("band").alias("other_band"), F.col("posting").alias("y"))
+    others = early.select("shingle", "other", "other_band").distinct().withColumn("band", F.explode(F.array(F.col("other_band"), F.col("other_band") + 1)))
+    across = held.select("shingle", "root", "band").distinct().join(others, ["shingle", "band"]).where("root <> other")
     across = across.join(held.select("shingle", "root", "band", F.col("posting").alias("x")), ["shingle", "root", "band"])
-    across = across.join(held.select("shingle", F.col("root").alias("other"), F.col("band").alias("other_band"), F.col("posting").alias("y")), ["shingle", "other", "other_band"])
+    across = across.join(early, ["shingle", "other", "other_band"]).where("y.n <= x.n")
     rest = shelf.put(_plausible(across.select("x", "y"), classes, percent).join(tried, ["a", "b"], "left_anti"))
     groups = components(shelf, groups.toDF("a", "b").unionByName(_verify(rest, docs, width, percent)))
 

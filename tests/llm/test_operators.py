@@ -58,6 +58,27 @@ def test_near_duplicates_equal_all_pairs(spark, width, percent):
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)} | {None: (0, None)}
 
 
+def test_many_documents_just_below_the_limit(spark):
+    """Variants of one text that are too different to link, and some that do link."""
+    rng = random.Random(5)
+    base = rng.choices(WORDS, k=150)
+    texts = []
+    for changes in [7] * 120 + [1] * 12:
+        words = list(base)
+        for at in rng.sample(range(150), changes):
+            words[at] = f"new{rng.randrange(10**9)}"
+        texts.append(words[: rng.randrange(145, 151)])
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in texts]
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 85 * len(a | b)]
+    root = list(range(len(texts)))
+    for _ in texts:
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
+    assert 2 < len(set(root)) < len(texts)
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in ngram_join.near_duplicates(spark, docs, 4, 85).collect()} == dict(enumerate(root))
+
+
 def test_long_near_duplicates_of_different_lengths(spark):
     """Lengths on both sides of 1024 shingles, where the fine histogram doubles its bars."""
     rng = random.Random(8)
