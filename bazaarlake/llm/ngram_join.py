@@ -66,12 +66,17 @@ def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
         clipped = [np.minimum(x, 2**32 - 1).astype(np.uint32).tobytes() for x in totals.values()]
         yield pa.RecordBatch.from_pydict({"row": pa.array(totals, pa.int32()), "counts": pa.array(clipped, pa.binary())})
 
+    def level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in add(batches):
+            levels = [(4 * np.log2(np.maximum(np.frombuffer(x.as_buffer(), np.uint32), 1))).astype(np.uint8).tobytes() for x in batch.column("counts")]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(levels, pa.binary())], ["row", "levels"])
+
     counted = docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(count, "row int, salt int, counts binary")
-    summed = counted.repartition("row", "salt").mapInArrow(add, "row int, counts binary").repartition("row").mapInArrow(add, "row int, counts binary")
-    levels = np.zeros(COUNTERS, np.uint32)
-    for row, counts in summed.collect():
-        levels.reshape(COUNTER_ROWS, -1)[row] = np.frombuffer(counts, np.uint32)
-    return (4 * np.log2(np.maximum(levels, 1))).astype(np.uint8)
+    summed = counted.repartition("row", "salt").mapInArrow(add, "row int, counts binary").repartition("row").mapInArrow(level, "row int, levels binary")
+    levels = np.zeros((COUNTER_ROWS, COUNTERS // COUNTER_ROWS), np.uint8)
+    for row, part in summed.toLocalIterator():
+        levels[row] = np.frombuffer(part, np.uint8)
+    return levels.reshape(-1)
 
 
 def _fine_bars(found: np.ndarray) -> bytes:
