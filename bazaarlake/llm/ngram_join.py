@@ -240,8 +240,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     early = held.where(F.col("posting.at") <= F.col("posting.n") - _least_overlap(F.col("posting.n"), F.col("posting.n"), percent))
     early = early.select("shingle", F.col("root").alias("other"), F.col("band").alias("other_band"), F.col("posting").alias("y"))
     others = early.select("shingle", "other", "other_band").distinct().withColumn("band", F.explode(F.array(F.col("other_band"), F.col("other_band") + 1)))
-    across = held.select("shingle", "root", "band").distinct().join(others, ["shingle", "band"]).where("root <> other")
-    across = across.join(held.select("shingle", "root", "band", F.col("posting").alias("x")), ["shingle", "root", "band"])
+    # The later the larger set has it, the smaller the other one must be; the smallest ones at hand rule out most.
+    smallest = early.select("shingle", F.explode(F.array("other_band", F.col("other_band") + 1)).alias("band"), "y.n").groupBy("shingle", "band").agg(F.min("n").alias("smallest"))
+    room = F.col("posting.n") - F.col("posting.at")
+    late = held.join(smallest, ["shingle", "band"]).where(percent * (F.col("posting.n") + F.col("smallest")) <= (100 + percent) * room)
+    late = late.select("shingle", "root", "band", F.col("posting").alias("x"))
+    across = late.select("shingle", "root", "band").distinct().join(others, ["shingle", "band"]).where("root <> other")
+    across = across.join(late, ["shingle", "root", "band"])
     across = across.join(early, ["shingle", "other", "other_band"]).where("y.n <= x.n")
     rest = shelf.put(_plausible(across.select("x", "y"), classes, percent).join(tried, ["a", "b"], "left_anti"))
     groups = components(shelf, groups.toDF("a", "b").unionByName(_verify(rest, docs, width, percent)))
