@@ -445,6 +445,14 @@ def data_dictionary(spark: SparkSession, lake_dir: str) -> DataFrame:
 # follow-ups
 
 
+def relisted_items(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return follow_ups.relisted_items(Model.at(spark, lake_dir))
+
+
+def state_at_event(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return lookups.state_at_event(Model.at(spark, lake_dir))
+
+
 def price_drop_alerts(spark: SparkSession, lake_dir: str) -> DataFrame:
     return follow_ups.price_drop_alerts(Model.at(spark, lake_dir))
 

@@ -44,7 +44,8 @@ class Join:
     """Left join of the source to a frame with a unique key.
 
     ``columns`` maps right-side column names to the names they get in the
-    joined rows; dimensions and measures refer to the new names.
+    joined rows; dimensions and measures refer to the new names. ``derived``
+    adds columns computed from both sides.
     """
 
     name: str
@@ -52,6 +53,7 @@ class Join:
     left_on: str
     right_on: str
     columns: dict[str, str]
+    derived: dict[str, ColumnFn] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,8 @@ class MetricView:
         """Evaluate ``measures`` (all by default) grouped by ``dimensions``.
 
         No dimensions gives one row over all source rows. ``where`` filters
-        source rows before aggregation.
+        source rows before aggregation; it may name any joined column, so
+        all joins are built for it.
         """
         wanted = [self.measure(m) for m in (measures or self.measure_names)]
         groups: list[Column] = []
@@ -118,6 +121,8 @@ class MetricView:
             if base.join:
                 needed.add(base.join)
         needed |= {m.join for m in wanted if m.join}
+        if where is not None:
+            needed |= {j.name for j in self.joins}
 
         df = self.source()
         for j in self.joins:
@@ -127,6 +132,7 @@ class MetricView:
                     *[F.col(c).alias(a) for c, a in j.columns.items()],
                 )
                 df = df.join(right, F.col(j.left_on) == F.col(f"__{j.name}_key"), "left")
+                df = df.withColumns({name: expr() for name, expr in j.derived.items()})
         if where is not None:
             df = df.filter(where)
         aggs = [m.expr().alias(m.name) for m in wanted]

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaarlake.functions.expressions import load_hour, to_day
+from bazaarlake.functions.expressions import elapsed_hours, load_hour, to_day
 from bazaarlake.operators.latest import latest_per_key
 from bazaarlake.plans.model import Model
 from bazaarlake.plans.staging import typed_transactions
@@ -29,6 +29,34 @@ def price_drop_alerts(m: Model) -> DataFrame:
     )
 
 
+def relisted_items(m: Model) -> DataFrame:
+    """One row per item on offer, however often its seller took it down and listed it again.
+
+    A listing continues the one before it of the same seller and title (apart from
+    case and spaces) if that one was removed before this one was created.
+    Listings without a title stand alone.
+    """
+    title = F.regexp_replace(F.trim(F.lower("title")), " +", " ")
+    same = [F.col("seller_id"), title, F.when(F.col("title").isNull(), F.col("listing_id"))]
+    by_time = Window.partitionBy(*same).orderBy("created_at", "listing_id")
+    continues = (F.lag("status").over(by_time) == "removed") & (F.lag("updated_at").over(by_time) <= F.col("created_at"))
+    starts = F.when(F.coalesce(continues, F.lit(False)), None).otherwise(F.col("listing_id"))
+    listings = m.listings_current.withColumn("starts", starts)
+    listings = listings.withColumn("first_listing_id", F.last("starts", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+
+    row, order = F.struct("listing_id", "price_eur", "status", "created_at", "updated_at"), F.struct("created_at", "listing_id")
+    items = listings.groupBy("first_listing_id").agg(
+        F.min_by(row, order).alias("first"), F.max_by(row, order).alias("last"),
+        F.first("seller_id").alias("seller_id"), F.count(F.lit(1)).alias("listings"),
+    )
+    return items.select(
+        "first_listing_id", F.col("last.listing_id").alias("last_listing_id"), "seller_id", "listings",
+        F.col("first.price_eur").alias("first_price_eur"), F.col("last.price_eur").alias("last_price_eur"),
+        F.col("last.status").eqNullSafe("sold").alias("sold"),
+        elapsed_hours("first.created_at", "last.updated_at").alias("total_hours"),
+    )
+
+
 def user_cohort_retention(m: Model) -> DataFrame:
     """Share of the users registered in a week who are active in each week
     from then to the newest event's; weeks start on Monday.
@@ -105,3 +133,19 @@ def gmv_restatement(m: Model) -> DataFrame:
         F.sum("change_count").over(so_far).alias("sales_count"),
         F.col("change_eur").cast("decimal(20,2)").alias("change_eur"),
     )
+
+
+RELISTED_ITEMS_SQL = """
+with l as (select *, case when title is null then listing_id
+                          else 't' || regexp_replace(trim(lower(title), ' '), ' +', ' ', 'g') end as item from listings_current),
+c as (select *, coalesce(lag(status) over w = 'removed' and lag(updated_at) over w <= created_at and title is not null, false) as continues
+      from l window w as (partition by seller_id, item order by created_at, listing_id)),
+n as (select *, count(*) filter (where not continues) over (partition by seller_id, item order by created_at, listing_id) as no from c)
+select arg_min(listing_id, (created_at, listing_id)) as first_listing_id,
+       arg_max(listing_id, (created_at, listing_id)) as last_listing_id, seller_id, count(*) as listings,
+       arg_min({'p': price_eur}, (created_at, listing_id)).p as first_price_eur,
+       arg_max({'p': price_eur}, (created_at, listing_id)).p as last_price_eur,
+       coalesce(arg_max({'s': status}, (created_at, listing_id)).s = 'sold', false) as sold,
+       cast(trunc((epoch(arg_max(updated_at, (created_at, listing_id))) - epoch(min(created_at))) / 3600) as bigint) as total_hours
+from n group by seller_id, item, no
+"""

@@ -64,6 +64,19 @@ def dim_users(
     )
 
 
+def sales(silver_transactions: DataFrame) -> DataFrame:
+    """The columns of the sales fact that need no listing."""
+    return silver_transactions.select(
+        "transaction_id", "listing_id", "seller_id", "buyer_id", "amount_eur", "fee_eur", "payment_method",
+        F.col("created_at").alias("sold_at"), to_day("created_at").alias("sold_date"),
+    )
+
+
+def engagement(silver_events: DataFrame) -> DataFrame:
+    """The columns of the events fact that need no listing."""
+    return silver_events.withColumn("event_date", to_day("occurred_at"))
+
+
 def fct_transactions(silver_transactions: DataFrame, listings_current: DataFrame) -> DataFrame:
     """Each sale with the current listing's attributes, sale date and whole
     hours from listing creation to sale."""
@@ -71,13 +84,10 @@ def fct_transactions(silver_transactions: DataFrame, listings_current: DataFrame
         "listing_id", "category", "subcategory", "brand", "city",
         F.col("created_at").alias("listed_at"),
     )
-    return silver_transactions.join(listing, "listing_id", "left").select(
-        "transaction_id", "listing_id", "seller_id", "buyer_id", "amount_eur",
-        "fee_eur", "payment_method",
-        F.col("created_at").alias("sold_at"),
-        to_day("created_at").alias("sold_date"),
-        "category", "subcategory", "brand", "city",
-        elapsed_hours("listed_at", "created_at").alias("hours_to_sell"),
+    own = sales(silver_transactions)
+    return own.join(listing, "listing_id", "left").select(
+        *own.columns, "category", "subcategory", "brand", "city",
+        elapsed_hours("listed_at", "sold_at").alias("hours_to_sell"),
     )
 
 
@@ -85,12 +95,8 @@ def fct_events(silver_events: DataFrame, listings_current: DataFrame) -> DataFra
     """Each event with its UTC date and the current listing's category,
     brand and city."""
     listing = listings_current.select("listing_id", "category", "brand", "city")
-    return silver_events.join(listing, "listing_id", "left").select(
-        "event_id", "event_type", "listing_id", "user_id", "session_id",
-        "occurred_at",
-        to_day("occurred_at").alias("event_date"),
-        "category", "brand", "city",
-    )
+    own = engagement(silver_events)
+    return own.join(listing, "listing_id", "left").select(*own.columns, "category", "brand", "city")
 
 
 DIM_LISTINGS_SQL = "select * from dim_listings"

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarlake.functions.expressions import parse_timestamp, platform_fee
+from bazaarlake.operators.asof import state_at_rows
 from bazaarlake.operators.latest import latest_per_key
 from bazaarlake.plans.model import Model
 from bazaarlake.plans.silver import LISTINGS_CURRENT_SQL, SILVER_EVENTS_SQL, SILVER_TRANSACTIONS_SQL
-from bazaarlake.plans.staging import STG_LISTINGS_SQL, STG_USERS_SQL, typed_listings
+from bazaarlake.plans.staging import STG_LISTINGS_SQL, STG_USERS_SQL, typed_listings, typed_users
 from bazaarlake.schemas import LISTING_COLUMNS
 
 
@@ -67,9 +68,15 @@ def entity_counts_as_of(m: Model, as_of: str) -> DataFrame:
 
 def changed_since(m: Model, since: str | None) -> DataFrame:
     """Current listings whose last change is strictly after ``since``; sold
-    and removed ones stay in as tombstones. No bound keeps all."""
-    cur = m.listings_current
-    return cur if since is None else cur.filter(F.col("updated_at") > ts(since))
+    and removed ones stay in as tombstones. No bound keeps all.
+
+    A listing's last change is after the bound exactly if any of its versions is, and
+    then the last one is among those, so older versions are dropped before the shuffle.
+    """
+    if since is None:
+        return m.listings_current
+    newer = typed_listings(m.lake.listings()).filter(F.col("updated_at") > ts(since))
+    return latest_per_key(newer, ["listing_id"], ["updated_at", "_load_id"]).select(*LISTING_COLUMNS)
 
 
 def events_in_window(m: Model, until: str, since: str | None = None) -> DataFrame:
@@ -80,6 +87,27 @@ def events_in_window(m: Model, until: str, since: str | None = None) -> DataFram
     return ev.filter((F.col("occurred_at") > lo) & (F.col("occurred_at") <= hi))
 
 
+def state_at_event(m: Model) -> DataFrame:
+    """Each event with the listing's price and status, its seller's
+    verification and the user's profile as they stood at that moment.
+
+    Changes made after an event never show in its row, so that models and reports
+    built on it use no hindsight. What was unknown then is null.
+    """
+    listings = m.stg_listings.select("listing_id", "updated_at", "price_eur", "status", "seller_id")
+    users = latest_per_key(typed_users(m.lake.users()), ["user_id", "updated_at"], ["_load_id"])
+    sellers = users.select(F.col("user_id").alias("seller_id"), "updated_at", F.col("kyc_verified").alias("seller_verified"))
+    users = users.select("user_id", "updated_at", F.col("city").alias("user_city"), F.col("kyc_verified").alias("user_verified"))
+    events = m.events.select("event_id", "event_type", "listing_id", "user_id", "occurred_at")
+    events = state_at_rows(events, "occurred_at", listings, "listing_id", "updated_at")
+    events = state_at_rows(events, "occurred_at", sellers, "seller_id", "updated_at")
+    events = state_at_rows(events, "occurred_at", users, "user_id", "updated_at")
+    return events.select(
+        "event_id", "event_type", "listing_id", "user_id", "occurred_at",
+        "price_eur", "status", "seller_verified", "user_city", "user_verified",
+    )
+
+
 def sales_from_listings(m: Model) -> DataFrame:
     """One sale per listing whose current status is exactly 'sold': the
     final price, the end time and the platform fee."""
@@ -261,3 +289,16 @@ ENTITY_COUNTS_AS_OF_SQL = entity_counts_as_of_sql(DEFAULT_AS_OF)
 CHANGED_SINCE_SQL = changed_since_sql(DEFAULT_SINCE)
 EVENTS_IN_WINDOW_SQL = events_in_window_sql(DEFAULT_AS_OF)
 SOURCE_FRESHNESS_SQL = source_freshness_sql(DEFAULT_NOW)
+
+STATE_AT_EVENT_SQL = """
+with u as (select user_id, cast(updated_at as timestamp) as updated_at, city, kyc_verified from bronze_users
+           qualify row_number() over (partition by user_id, cast(updated_at as timestamp) order by _load_id desc) = 1),
+e as (select s.event_id, s.event_type, s.listing_id, s.user_id, s.occurred_at, l.price_eur, l.status, l.seller_id
+      from silver_events s asof left join stg_listings l
+      on s.listing_id = l.listing_id and s.occurred_at >= l.updated_at),
+v as (select e.*, u.kyc_verified as seller_verified
+      from e asof left join u on e.seller_id = u.user_id and e.occurred_at >= u.updated_at)
+select v.event_id, v.event_type, v.listing_id, v.user_id, v.occurred_at, v.price_eur, v.status, v.seller_verified,
+       u.city as user_city, u.kyc_verified as user_verified
+from v asof left join u on v.user_id = u.user_id and v.occurred_at >= u.updated_at
+"""

@@ -89,7 +89,7 @@ class Model:
     def sales(self):
         from bazaarlake.plans.views import sales_view
 
-        return sales_view(lambda: self.fct_transactions, lambda: self.dim_users)
+        return sales_view(lambda: gold.sales(self.transactions), lambda: self.dim_users, lambda: self.listings_current)
 
     @cached_property
     def listings(self):
@@ -101,7 +101,7 @@ class Model:
     def engagement(self):
         from bazaarlake.plans.views import engagement_view
 
-        return engagement_view(lambda: self.fct_events)
+        return engagement_view(lambda: gold.engagement(self.events), lambda: self.listings_current)
 
 
 # Names of the tables by layer, as they are published.

@@ -1,4 +1,10 @@
-"""The three metric views of the marketplace: sales, listings, engagement."""
+"""The three metric views of the marketplace: sales, listings, engagement.
+
+The sales and engagement views read either the stored facts, which hold the
+listing's attributes, or bare sales and events with the current listings beside
+them. In the second case the listings are joined only for queries that
+ask for one of their attributes.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +13,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlake.functions.expressions import percent, to_day
+from bazaarlake.functions.expressions import elapsed_hours, percent, to_day
 from bazaarlake.operators.metrics import Dimension, Join, Measure, MetricView
 
 Frame = Callable[[], DataFrame]
 
 
-def sales_view(fct_transactions: Frame, dim_users: Frame) -> MetricView:
-    """Sales: one source row per sale; the seller joins from dim_users."""
+def _listing_join(listings_current: Frame, *columns: str, **derived) -> Join:
+    return Join("listing", listings_current, "listing_id", "listing_id", {c: c for c in columns}, derived)
+
+
+def sales_view(sales: Frame, dim_users: Frame, listings_current: Frame | None = None) -> MetricView:
+    """Sales: one source row per sale; the seller joins from dim_users.
+
+    ``sales`` is the sales fact, or its own columns only if
+    ``listings_current`` is given.
+    """
     seller = Join(
         name="seller",
         frame=dim_users,
@@ -24,15 +38,18 @@ def sales_view(fct_transactions: Frame, dim_users: Frame) -> MetricView:
     )
     return MetricView(
         name="sales",
-        source=fct_transactions,
-        joins=[seller],
+        source=sales,
+        joins=[seller] if listings_current is None else [seller, _listing_join(
+            lambda: listings_current().withColumnRenamed("created_at", "listed_at"), "category", "brand", "city", "listed_at",
+            hours_to_sell=lambda: elapsed_hours("listed_at", "sold_at"),
+        )],
         dimensions=[
             Dimension("sold_date", lambda: F.col("sold_date"), "UTC date of the sale"),
             Dimension("seller_kyc", lambda: F.col("seller__kyc_verified"),
                       "whether the seller is identity-verified", join="seller"),
-            Dimension("category", lambda: F.col("category"), "listing category"),
-            Dimension("brand", lambda: F.col("brand"), "listing brand"),
-            Dimension("city", lambda: F.col("city"), "listing city (not the seller's)"),
+            Dimension("category", lambda: F.col("category"), "listing category", join="listing"),
+            Dimension("brand", lambda: F.col("brand"), "listing brand", join="listing"),
+            Dimension("city", lambda: F.col("city"), "listing city (not the seller's)", join="listing"),
             Dimension("payment_method", lambda: F.col("payment_method")),
         ],
         measures=[
@@ -40,10 +57,10 @@ def sales_view(fct_transactions: Frame, dim_users: Frame) -> MetricView:
             Measure("fee_revenue_eur", lambda: F.sum("fee_eur"), "platform fees"),
             Measure("sales_count", lambda: F.count(F.lit(1)), "number of sales"),
             Measure("avg_sale_price", lambda: F.avg("amount_eur")),
-            Measure("avg_hours_to_sell", lambda: F.avg("hours_to_sell")),
+            Measure("avg_hours_to_sell", lambda: F.avg("hours_to_sell"), join="listing"),
             Measure("median_hours_to_sell", lambda: F.median("hours_to_sell"),
                     "exact median, interpolated; its buffer holds one count per "
-                    "distinct whole hour, so it stays small at any volume"),
+                    "distinct whole hour, so it stays small at any volume", join="listing"),
         ],
     )
 
@@ -76,16 +93,21 @@ def listings_view(dim_listings: Frame) -> MetricView:
     )
 
 
-def engagement_view(fct_events: Frame) -> MetricView:
-    """Engagement: one source row per behaviour event."""
+def engagement_view(events: Frame, listings_current: Frame | None = None) -> MetricView:
+    """Engagement: one source row per behaviour event.
+
+    ``events`` is the events fact, or its own columns only if
+    ``listings_current`` is given.
+    """
     return MetricView(
         name="engagement",
-        source=fct_events,
+        source=events,
+        joins=[] if listings_current is None else [_listing_join(listings_current, "category", "city")],
         dimensions=[
             Dimension("event_date", lambda: F.col("event_date")),
             Dimension("event_type", lambda: F.col("event_type")),
-            Dimension("category", lambda: F.col("category")),
-            Dimension("city", lambda: F.col("city")),
+            Dimension("category", lambda: F.col("category"), join="listing"),
+            Dimension("city", lambda: F.col("city"), join="listing"),
         ],
         measures=[
             Measure("event_count", lambda: F.count(F.lit(1))),

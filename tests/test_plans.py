@@ -25,6 +25,7 @@ LAZY_JOBS = [
     "check_unique", "check_not_null", "check_accepted_values", "check_relationships",
     "orphan_report", "duplicate_delivery_report", "late_arrival_report", "bad_page_quarantine",
     "feed_page_scan", "column_statistics", "metric_query", "daily_active_listings", "conversion_by_price_band",
+    "relisted_items", "state_at_event",
 ]
 
 
@@ -48,6 +49,20 @@ def test_seller_join_only_when_needed(spark, small):
     assert "bronze_users" in plan(jobs.gmv_by_kyc(spark, small))
 
 
+@pytest.mark.parametrize("name", ["gmv_by_day", "engagement_funnel"])
+def test_listing_join_only_when_needed(spark, small, name):
+    assert "bronze_listings" not in plan(getattr(jobs, name)(spark, small))
+
+
+def test_old_versions_dropped_before_the_shuffle(spark, small):
+    text = plan(jobs.changed_since(spark, small)).split("\n\n\n")[0]
+    assert text.rindex("Filter") > text.rindex("Exchange")
+
+
+def test_states_at_instants_need_no_nested_loop(spark, small):
+    assert "NestedLoop" not in plan(jobs.extract_feed_reconciliation(spark, small))
+
+
 def test_columns_pruned_to_the_scan(spark, small):
     text = plan(jobs.gmv_by_category(spark, small))
     listing_scan = [line for line in text.splitlines() if line.startswith("ReadSchema") and "listing_id" in line

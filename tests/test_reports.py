@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bazaarlake import jobs
-from bazaarlake.plans import audits, lookups, reports
+from bazaarlake.plans import audits, follow_ups, lookups, reports
 from tests.compare import assert_same
 from tests.conftest import duck_for
 
@@ -40,6 +40,8 @@ CASES = {
     "orphan_report": audits.ORPHAN_REPORT_SQL,
     "duplicate_delivery_report": audits.DUPLICATE_DELIVERY_REPORT_SQL,
     "late_arrival_report": audits.LATE_ARRIVAL_REPORT_SQL,
+    "relisted_items": follow_ups.RELISTED_ITEMS_SQL,
+    "state_at_event": lookups.STATE_AT_EVENT_SQL,
     "extract_feed_reconciliation": audits.EXTRACT_FEED_RECONCILIATION_SQL,
 }
 
