@@ -74,7 +74,7 @@ def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
     counted = docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(count, "row int, salt int, counts binary")
     summed = counted.repartition("row", "salt").mapInArrow(add, "row int, counts binary").repartition("row").mapInArrow(level, "row int, levels binary")
     levels = np.zeros((COUNTER_ROWS, COUNTERS // COUNTER_ROWS), np.uint8)
-    for row, part in summed.toLocalIterator():
+    for row, part in summed.collect():
         levels[row] = np.frombuffer(part, np.uint8)
     return levels.reshape(-1)
 

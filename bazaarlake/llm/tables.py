@@ -74,26 +74,25 @@ def components(shelf: Shelf, links: DataFrame) -> DataFrame:
 
     ``links`` has columns a and b. Each turn points all neighbours of a node,
     and the node itself, at the smallest of them, first for the larger
-    neighbours and then for the smaller ones, until no link changes; the
-    number of turns grows with the logarithm of the longest chain. Nodes of
-    any comparable type work; repeated links and self-links do no harm. To add
-    links to components already found, pass those as links too: they take no
+    neighbours and then for the smaller ones, until all links lead straight to
+    a root; the number of turns grows with the logarithm of the longest chain.
+    Nodes of any comparable type work; repeated links and self-links do no harm.
+    To add links to components already found, pass those as links too: they take no
     further turns.
     """
-    def state(edges: DataFrame):
-        return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    def settled(edges: DataFrame) -> bool:
+        """Whether each node has one link down, to a node that has none."""
+        ends = edges.selectExpr("a as node", "1 as down", "0 as up").union(edges.selectExpr("b", "0", "1"))
+        nodes = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+        return nodes.where("down > 1 or down = 1 and up = 1").count() == 0
 
     edges = shelf.put(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = state(edges)
-    while True:
+    while not settled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.unionByName(least.where("m < a").select("a", F.col("m").alias("b")))
+        large = shelf.put(large.unionByName(least.where("m < a").select("a", F.col("m").alias("b"))))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
         edges = shelf.put(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
-        now = state(edges)
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

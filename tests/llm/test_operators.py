@@ -284,3 +284,19 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     results = [ngram_join.near_duplicates(spark, none.select("doc_id", "text")), decontamination.contaminated(spark, none, items), quality.judge_quality(spark, none), mixing.mix_sources(spark, none), personal_data.find_personal_data(none, personal_data.train(spark, none)), license_scan.scan_licenses(none)]
     assert [r.count() for r in results] == [0] * 6
+
+
+def test_components(spark):
+    rng = random.Random(5)
+    chain = [(i + 1, i) for i in range(100, 140)]
+    star = [(200, i) for i in range(201, 230)]
+    loose = [(rng.randrange(300, 360), rng.randrange(300, 360)) for _ in range(40)]
+    links = [*chain, *star, *loose, (7, 7), (220, 200)]
+    root = {x: x for link in links for x in link}
+    for _ in root:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    found = components(Shelf(spark, "components"), spark.createDataFrame(links, "a long, b long"))
+    assert {r.node: r.root for r in found.collect()} == {x: r for x, r in root.items() if x != r}
+    again = components(Shelf(spark, "components"), found.toDF("a", "b"))
+    assert sorted(again.collect()) == sorted(found.collect())
