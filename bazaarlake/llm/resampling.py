@@ -35,6 +35,8 @@ SLICE_BYTES = 2 << 20  # text whose features are hashed at a time
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 def _passed_by_zeros() -> np.ndarray:
@@ -70,9 +72,10 @@ def text_features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray
 
     Words are runs of digits, letters a-z and all characters beyond ASCII, A-Z in lower case.
     """
-    texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    # Lowered here: Arrow's ascii_lower misreads the text of a sliced and cast column.
+    data = _LOWER[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]]
     offsets = offsets - offsets[0]
     solid = _LETTER[data]
     first = solid.copy()

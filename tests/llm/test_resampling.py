@@ -9,10 +9,12 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from bazaarlake.llm import resampling
+from bazaarlake.llm.hashing import text_slices
 from bazaarlake.llm.tables import Shelf
 
 
@@ -53,6 +55,17 @@ def test_draw_equals_plain_version(spark):
     assert sorted(got, key=str) == expected(docs, items, 25, 20)
 
 
+def test_features_of_later_slices():
+    """Texts without nulls that are too long together to be hashed at once."""
+    texts = ["The a1 x", "Naïve B c D", "", "y Z"] * 50
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    parts = list(text_slices([batch], "text", 100))
+    assert len(parts) > 10
+    got = [resampling.text_features(part.column("text"), 10_000) for part in parts]
+    assert [n for _, _, words in got for n in words] == [features(t)[1] for t in texts]
+    assert Counter(b for found, _, _ in got for b in found.tolist()) == Counter(zlib.crc32(x.encode()) % 10_000 for t in texts for x in features(t)[0])
+
+
 @pytest.mark.parametrize("block", [16, 1 << 17])
 def test_radix_sort(spark, block):
     """Many blocks, equal keys, negative and very large numbers, nulls."""
