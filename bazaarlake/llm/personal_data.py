@@ -158,42 +158,54 @@ class SpanModel:
         return F.coalesce(self.margin(span["kind"], span["f"]) >= edge, F.lit(False))
 
 
-def train(spark: SparkSession, docs: DataFrame, sample_docs: int = 2000, precision: float = 0.98) -> SpanModel:
-    """Learn from at most ``sample_docs`` different texts that hold a digit or an @, chosen by a hash.
+def train(spark: SparkSession, docs: DataFrame, precision: float = 0.98) -> SpanModel:
+    """Learn from all different texts that hold a digit or an @.
 
-    The model accepts nothing if the sample lacks examples or counterexamples.
+    Only spans with their features and a few letters around them leave a text's row.
+    Equal ones are counted, so that the trees read each once, with its weight. The
+    model accepts nothing if the texts lack examples or counterexamples.
     """
     shelf = Shelf(spark, "personal-data")
-    texts = docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("at"))
-    chosen = texts.select("at").distinct().orderBy("at").limit(sample_docs)
-    sample = texts.join(F.broadcast(chosen), "at").groupBy("at").agg(F.min("text").alias("text"))
-    sample = shelf.put(sample.withColumn("exact", exact_spans(F.col("text"))))
+    text = F.col("text")
     overlap = lambda s, start, end: (s["start"] < end) & (start < s["end"])
-    value = F.expr("substring(text, s.start + 1, s.end - s.start)")
-
-    # Proposed spans beside the exact ones, and those on rewritten exact matches in their surroundings.
-    free = sample.select("at", "text", "exact", F.explode(proposed_spans(F.col("text"))).alias("s")).where(~F.exists("exact", lambda e: overlap(e, F.col("s.start"), F.col("s.end"))))
-    free = free.select("at", "s", value.alias("value"), F.lit(False).alias("right"), F.lit(False).alias("made"))
-    matched = sample.select("at", "text", F.explode(F.slice(F.filter("exact", lambda e: e["kind"].isin(0, 3)), 1, 20)).alias("s"))
-    forms = matched.select("at", F.expr("substring(text, greatest(s.start - 60, 0) + 1, least(s.start, 60))").alias("before"), F.expr("substring(text, s.end + 1, 60)").alias("after"), F.col("s.kind").alias("kind"), F.explode(rewritten(F.col("s.kind"), value)).alias("form"))
-    forms = shelf.put(forms.select("at", "kind", "form.right", F.length("before").alias("start"), F.length(F.concat("before", "form.value")).alias("end"), F.concat("before", "form.value", "after").alias("text")))
-    made = forms.select("*", F.explode(proposed_spans(F.col("text"))).alias("s")).where(overlap(F.col("s"), F.col("start"), F.col("end")))
+    value = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("value")
+
+    def parts(exact: Column) -> Column:
+        """Proposed spans beside the exact ones, and exact emails and phone numbers in their surroundings."""
+        free = F.filter(proposed_spans(text), lambda s: ~F.exists(exact, lambda e: overlap(e, s["start"], s["end"])))
+        before, after = lambda s: F.substring(text, F.greatest(s["start"] - 60, F.lit(0)) + 1, F.least(s["start"], F.lit(60))), lambda s: F.substring(text, s["end"] + 1, F.lit(60))
+        matched = F.transform(F.filter(exact, lambda s: s["kind"].isin(0, 3)), lambda s: F.struct(s["kind"].alias("kind"), value(s), before(s).alias("before"), after(s).alias("after")))
+        return F.struct(F.transform(free, lambda s: F.struct(s.alias("s"), value(s))).alias("free"), matched.alias("matched"))
+
+    found = docs.where(text.rlike("[0-9@]")).select(F.xxhash64("text").alias("at"), bind(exact_spans(text), parts).alias("found"))
+    found = shelf.put(found.select("at", "found.free", "found.matched").dropDuplicates(["at"]))
+    free = found.select("at", F.inline("free")).select("at", "s", "value", F.lit(False).alias("right"), F.lit(False).alias("made"))
+
+    # The exact matches are rewritten in their places, and the spans proposed there are examples or counterexamples.
+    forms = found.select("at", F.inline("matched")).select("at", "kind", "before", "after", F.explode(rewritten(F.col("kind"), F.col("value"))).alias("form"))
+    forms = forms.select("at", "kind", "form.right", F.length("before").alias("start"), F.length(F.concat("before", "form.value")).alias("end"), F.concat("before", "form.value", "after").alias("text"))
+    made = forms.select("*", F.explode(proposed_spans(text)).alias("s")).where(overlap(F.col("s"), F.col("start"), F.col("end")))
     whole = (F.col("s.start") == F.col("start")) & (F.col("s.end") == F.col("end")) & (F.col("s.kind") == F.col("kind"))
-    made = made.select("at", "s", value.alias("value"), (F.col("right") & whole).alias("right"), F.lit(True).alias("made"))
+    made = made.select("at", "s", value(F.col("s")), (F.col("right") & whole).alias("right"), F.lit(True).alias("made"))
 
     # Spans of the corpus that look like the examples may be personal data themselves: they are no counterexamples.
     mail = F.concat(F.col("value").rlike(r"[\[(]at[\])]").cast("string"), F.get("s.f", F.lit(list(FEATURES).index("dot_after_at"))).cast("string"))
-    spans = shelf.put(free.unionByName(made).withColumn("shape", F.when(F.col("s.kind") == 0, mail).otherwise(F.regexp_replace("value", "[0-9]", "9"))))
+    shape = F.when(F.col("s.kind") == 0, mail).otherwise(F.regexp_replace("value", "[0-9]", "9"))
+    spans = free.unionByName(made).select((F.pmod("at", F.lit(10)) < 7).alias("fitted"), "made", "right", "s.kind", "s.f", shape.alias("shape"))
+    spans = shelf.put(spans.groupBy(*spans.columns).count())
     examples = spans.where("right").select("shape").distinct()
-    spans = spans.where("made").unionByName(spans.where("not made").join(F.broadcast(examples), "shape", "left_anti"))
+    spans = spans.where("made").unionByName(spans.where("not made").join(examples, "shape", "left_anti"))
 
     names = ["kind", *FEATURES]
-    values = [F.col("s.kind").cast("double").alias("kind"), *(F.get("s.f", F.lit(i)).alias(x) for i, x in enumerate(FEATURES))]
-    rows = shelf.put(spans.select((F.pmod("at", F.lit(10)) < 7).alias("fitted"), F.col("right").cast("double").alias("label"), *values).coalesce(1))
-    if rows.where("fitted").select("label").distinct().count() < 2:
+    values = [F.col("kind").cast("double").alias("kind"), *(F.get("f", F.lit(i)).alias(x) for i, x in enumerate(FEATURES))]
+    rows = spans.select("fitted", F.col("right").cast("double").alias("label"), *values, "count")
+    rows = shelf.put(rows.groupBy("fitted", "label", *names).agg(F.sum("count").cast("double").alias("weight")).sortWithinPartitions("label", *names))
+    labels, weight = rows.where("fitted").agg(F.count_distinct("label"), F.sum("weight")).first()
+    if labels < 2:
         return SpanModel()
     table = VectorAssembler(inputCols=names, outputCol="features").transform(rows.where("fitted"))
-    fitted = GBTClassifier(maxIter=8, maxDepth=4, seed=1, minInstancesPerNode=5).fit(table)
+    least = min(5 / weight, 0.49)  # each leaf stands for five spans
+    fitted = GBTClassifier(maxIter=8, maxDepth=4, seed=1, weightCol="weight", minWeightFractionPerNode=least).fit(table)
 
     def tree(node):
         if node.subtreeDepth() == 0:
@@ -202,9 +214,9 @@ def train(spark: SparkSession, docs: DataFrame, sample_docs: int = 2000, precisi
 
     model = SpanModel([tree(t._java_obj.rootNode()) for t in fitted.trees], [float(w) for w in fitted.treeWeights])
     margin = F.round(model.margin(F.col("kind"), F.array(*FEATURES)), 2)
-    right_wrong = rows.where("not fitted").groupBy("kind", margin.alias("margin")).agg(F.sum("label").alias("right"), F.count("*").alias("all")).collect()
+    right_wrong = rows.where("not fitted").groupBy("kind", margin.alias("margin")).agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")).collect()
     for kind in range(len(KINDS)):
-        good, total = 0.0, 1.0  # one imagined mistake, for small samples
+        good, total = 0.0, 1.0  # one imagined mistake, for small numbers
         for row in sorted((r for r in right_wrong if r["kind"] == kind), key=lambda r: -r["margin"]):
             good, total = good + row["right"], total + row["all"]
             if good >= precision * total:

@@ -265,6 +265,17 @@ def test_other_forms_of_personal_data_are_found(spark):
     assert [r[0] for r in found.select(personal_data.redact(F.col("text"), F.col("spans"))).collect()] == ["w1 w2 [PHONE] w3", "w1 [EMAIL] w3", *new[2:]]
 
 
+def test_rare_personal_data_is_learned_from(spark):
+    """Examples count wherever they are: here their texts have the highest hashes of 2,600."""
+    # Made-up addresses.
+    rng = random.Random(9)
+    plain = spark.createDataFrame([(f"{' '.join(rng.choices(WORDS, k=5))} in {i} days, meet [at] noon",) for i in range(6000)], "text string")
+    mails = spark.createDataFrame([(f"{' '.join(rng.choices(WORDS, k=5))} jo.{i}@mail.example.com {rng.choice(WORDS)}",) for i in range(400)], "text string")
+    docs = plain.where("xxhash64(text) < 0").limit(2500).union(mails.where("xxhash64(text) > 0").limit(100))
+    found = personal_data.find_personal_data(documents(spark, ["w1 ann.b [at] host.example.org w3"]), personal_data.train(spark, docs))
+    assert [r[0] for r in found.where("doc_id = 0").select(personal_data.redact(F.col("text"), F.col("spans"))).collect()] == ["w1 [EMAIL] w3"]
+
+
 def test_mix_reaches_weights_and_budget(spark):
     docs = documents(spark, [" ".join(WORDS[: 5 + i % 7]) for i in range(600)], sources=("a",) * 8 + ("b", None))
     mixed = mixing.mix_sources(spark, docs, entropy=1.0, max_repeats=20, block_tokens=500).collect()
