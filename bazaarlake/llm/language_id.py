@@ -208,24 +208,18 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.mapInArrow(rows, schema)
 
 
-def usual_fit(labelled: DataFrame, model: LanguageModel, learned_rows: int = 200, more_rows: int = 200) -> dict[str, tuple[float, float]]:
+def usual_fit(scored: DataFrame) -> dict[str, tuple[float, float]]:
     """Median fit of each language's labelled texts and the spread around it, for a text of one word.
 
-    Measured on up to ``more_rows`` texts beyond the ``learned_rows`` that ``train``
-    reads; where a language has under 30 of these, on all of them together.
+    ``scored`` has a row per text as ``identify`` returns them, with two more columns:
+    lang, and text_hash, by which copies count once. Fits are rounded, so that a
+    median holds few different values however many texts there are.
     """
-    found = identify(different_texts(labelled, learned_rows + more_rows), model).where("fit_words > 0 and lang = lang_pred")
-    texts: dict[str, list] = {}
-    for row in found.select("lang", "k", "fit", "fit_words").collect():
-        texts.setdefault(row[0], []).append(row[1:])
-    usual = {}
-    for lang, rows in texts.items():
-        new = [r for r in rows if r[0] > learned_rows]
-        _, fit, n = np.array(new if len(new) >= 30 else rows, float).T
-        middle = np.median(fit)
-        spread = 1.4826 * np.median(np.abs(fit - middle) * np.sqrt(np.minimum(n, STEADY_WORDS)))
-        usual[lang] = float(middle), float(max(spread, LEAST_SPREAD))
-    return usual
+    texts = scored.where("fit_words > 0 and lang = lang_pred").select("lang", "text_hash", F.round("fit", 4).alias("fit"), "fit_words").distinct()
+    middles = texts.groupBy("lang").agg(F.median("fit").alias("middle"))
+    away = F.abs(F.col("fit") - F.col("middle")) * F.sqrt(F.least("fit_words", F.lit(STEADY_WORDS)))
+    found = texts.join(F.broadcast(middles), "lang").groupBy("lang", "middle").agg(F.median(F.round(away, 3)).alias("spread"))
+    return {r["lang"]: (r["middle"], max(1.4826 * r["spread"], LEAST_SPREAD)) for r in found.collect()}
 
 
 def fits(usual: dict[str, tuple[float, float]]) -> Column:

@@ -151,6 +151,14 @@ def test_documents_in_no_known_language_are_dropped(spark):
     assert kept == Counter([*(text for _, text in known), "on a"])
 
 
+def test_usual_fit_is_that_of_all_labelled_texts(spark):
+    """Far more texts than a sample would hold, and copies of one of them."""
+    fits = [-1 - i / 1000 for i in range(2001)]
+    rows = [("en", "en", i, fit, 1) for i, fit in enumerate(fits)] + [("en", "en", 5, fits[5], 1)] * 3000 + [("en", "de", -1, -9.0, 1), (None, "en", -2, -9.0, 1)]
+    scored = spark.createDataFrame(rows, "lang string, lang_pred string, text_hash long, fit double, fit_words long")
+    assert language_id.usual_fit(scored) == {"en": (-2.0, language_id.LEAST_SPREAD)}
+
+
 def test_license_notices(spark):
     text = "Some words. Released under the MIT license! Then this work is licensed under the GNU General Public License, version 3."
     found = {r.doc_id: [(x.license, x.start_word, x.end_word) for x in r.licenses] for r in license_scan.scan_licenses(documents(spark, [text, "the mit", "", None])).collect()}
