@@ -18,6 +18,7 @@ from bazaarlake.plans.model import Model
 from bazaarlake.plans.silver import LISTINGS_CURRENT_SQL, SILVER_EVENTS_SQL, SILVER_TRANSACTIONS_SQL
 from bazaarlake.plans.staging import STG_LISTINGS_SQL, STG_USERS_SQL, typed_listings, typed_users
 from bazaarlake.schemas import LISTING_COLUMNS
+from bazaarlake.session import work_dir
 
 
 # Default instants for the lookup jobs. They sit inside the period the sample
@@ -94,13 +95,21 @@ def state_at_event(m: Model) -> DataFrame:
     Changes made after an event never show in its row, so that models and reports
     built on it use no hindsight. What was unknown then is null.
     """
-    listings = m.stg_listings.select("listing_id", "updated_at", "price_eur", "status", "seller_id")
+    work = work_dir(m.spark, "event-states")
+
+    def stored(name: str, table: DataFrame) -> DataFrame:
+        """Each lookup reads its rows and versions twice; stored ones are not computed again."""
+        table.write.parquet(f"{work}/{name}")
+        return m.spark.read.schema(table.schema).parquet(f"{work}/{name}")
+
+    listings = stored("listings", m.stg_listings.select("listing_id", "updated_at", "price_eur", "status", "seller_id"))
     users = latest_per_key(typed_users(m.lake.users()), ["user_id", "updated_at"], ["_load_id"])
+    users = stored("users", users.select("user_id", "updated_at", "city", "kyc_verified"))
     sellers = users.select(F.col("user_id").alias("seller_id"), "updated_at", F.col("kyc_verified").alias("seller_verified"))
     users = users.select("user_id", "updated_at", F.col("city").alias("user_city"), F.col("kyc_verified").alias("user_verified"))
-    events = m.events.select("event_id", "event_type", "listing_id", "user_id", "occurred_at")
-    events = state_at_rows(events, "occurred_at", listings, "listing_id", "updated_at")
-    events = state_at_rows(events, "occurred_at", sellers, "seller_id", "updated_at")
+    events = stored("events", m.events.select("event_id", "event_type", "listing_id", "user_id", "occurred_at"))
+    events = stored("with_listings", state_at_rows(events, "occurred_at", listings, "listing_id", "updated_at"))
+    events = stored("with_sellers", state_at_rows(events, "occurred_at", sellers, "seller_id", "updated_at"))
     events = state_at_rows(events, "occurred_at", users, "user_id", "updated_at")
     return events.select(
         "event_id", "event_type", "listing_id", "user_id", "occurred_at",

@@ -75,3 +75,8 @@ def test_dedupe_windows_are_keyed(spark, small):
     text = plan(jobs.listing_price_history(spark, small))
     # One shuffle serves both the version dedupe and the validity window.
     assert text.count("hashpartitioning(") == 1 and "hashpartitioning(listing_id" in text
+
+
+def test_stored_events_are_looked_up(spark, small):
+    """The lookups read stored rows, instead of deduplicating the feeds again for each use."""
+    assert "bronze_" not in plan(jobs.state_at_event(spark, small))
