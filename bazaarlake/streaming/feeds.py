@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaarlake.functions.expressions import to_day
@@ -108,8 +108,8 @@ def deduplicated_events(spark: SparkSession, log_dir: str) -> DataFrame:
 class Totals:
     """Sums per group over the latest copy of each key of a feed.
 
-    ``entries`` turns typed rows into the ``groups`` columns and the numbers
-    to sum. The number of rows per group is always kept, as ``rows``.
+    ``entries`` turns typed rows into the ``groups`` columns, the numbers to
+    sum and ``rows``, which each row has already and which counts the rows per group.
     """
 
     feed: str
@@ -120,18 +120,39 @@ class Totals:
 HOURLY_EVENTS = Totals(
     "events", ["window_start", "event_type"],
     lambda events: events.filter("occurred_at is not null").select(
-        F.date_trunc("hour", "occurred_at").alias("window_start"), "event_type"
+        F.date_trunc("hour", "occurred_at").alias("window_start"), "event_type", "rows"
     ),
 )
 DAILY_SALES = Totals(
     "transactions", ["sold_date"],
     lambda sales: sales.select(
         to_day("created_at").alias("sold_date"), "amount_eur",
-        F.col("amount_eur").isNotNull().cast("int").alias("priced"),
+        F.col("amount_eur").isNotNull().cast("int").alias("priced"), "rows",
     ),
 )
 
 
+def batch_changes(log: DataFrame, totals: Totals, batch_id: int) -> DataFrame:
+    """What the last batch of the log adds to each group, in one pass over the log.
+
+    For each key in that batch, its latest copy of all counts once more, and its latest
+    one before the batch once less.
+    """
+    key, _ = FEED_KEYS[totals.feed]
+    new = F.col("_batch") == batch_id
+    latest_first = Window.partitionBy(key).orderBy(F.desc_nulls_last("_load_id"), F.desc("_batch"))
+    so_far = latest_first.rowsBetween(Window.unboundedPreceding, 0)
+    ranked = log.select(
+        "*", F.max("_batch").over(Window.partitionBy(key)).alias("__newest"),
+        F.row_number().over(latest_first).alias("__place"), F.count_if(~new).over(so_far).alias("__old_place"),
+    )
+    before = ~new & (F.col("__old_place") == 1)
+    sign = (F.col("__place") == 1).cast("int") - before.cast("int")
+    signed = totals.entries(ranked.filter(F.col("__newest") == batch_id).withColumn("rows", sign).filter("rows <> 0"))
+    sums = [F.sum(F.col(c) * F.col("rows")).alias(c) for c in signed.columns if c not in [*totals.groups, "rows"]]
+    return signed.groupBy(*totals.groups).agg(F.sum("rows").alias("rows"), *sums)
+
+
 def stream_totals(
     spark: SparkSession, source_dir: str, totals: Totals, store_dir: str, max_files: int | None = None
 ) -> None:
@@ -141,20 +162,12 @@ def stream_totals(
     rows seen so far. The checkpoint lives in the same folder, as the stored
     batches are only valid together with it.
     """
-    key, _ = FEED_KEYS[totals.feed]
     log_dir = f"{store_dir}/log"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         _write_batch(_TYPERS[totals.feed](batch), batch_id, log_dir)
         log = spark.read.parquet(log_dir).filter(F.col("_batch") <= batch_id)
-        new = F.col("_batch") == batch_id
-        keys = log.filter(new).select(F.col(key).alias("__key")).distinct()
-        touched = log.join(keys, F.col(key).eqNullSafe(F.col("__key")), "left_semi")
-        after = totals.entries(latest_per_key(touched, [key], ["_load_id", "_batch"]))
-        before = totals.entries(latest_per_key(touched.filter(~new), [key], ["_load_id", "_batch"]))
-        signed = after.withColumn("rows", F.lit(1)).unionByName(before.withColumn("rows", F.lit(-1)))
-        sums = [F.sum(F.col(c) * F.col("rows")).alias(c) for c in after.columns if c not in totals.groups]
-        changes = signed.groupBy(*totals.groups).agg(F.sum("rows").alias("rows"), *sums)
+        changes = batch_changes(log, totals, batch_id)
         _write_batch(changes, batch_id, f"{store_dir}/changes")
 
     _run(

@@ -9,6 +9,7 @@ import io
 import pytest
 
 from bazaarlake import jobs
+from bazaarlake.streaming import feeds
 
 LAZY_JOBS = [
     "stg_users", "stg_listings", "stg_transactions", "stg_events", "stg_listings_full",
@@ -80,3 +81,11 @@ def test_dedupe_windows_are_keyed(spark, small):
 def test_stored_events_are_looked_up(spark, small):
     """The lookups read stored rows, instead of deduplicating the feeds again for each use."""
     assert "bronze_" not in plan(jobs.state_at_event(spark, small))
+
+
+def test_one_pass_over_the_log_for_new_totals(spark, tmp_path):
+    log = "select 'e1' as event_id, 'view' as event_type, timestamp'2026-08-21' as occurred_at, 10 as _load_id, 0 as _batch"
+    spark.sql(log).write.parquet(str(tmp_path / "log"))
+    changes = feeds.batch_changes(spark.read.parquet(str(tmp_path / "log")), feeds.HOURLY_EVENTS, 0)
+    assert plan(changes).count("Location: ") == 1
+    assert [(r.event_type, r.rows) for r in changes.collect()] == [("view", 1)]
