@@ -31,7 +31,10 @@ def _latest(inner: str, partition: str, order: str, cols: str) -> str:
 
 
 def view_sql(bronze: str, schema: str) -> dict[str, str]:
-    """Spark SQL of each staging and silver view over ``bronze`` tables."""
+    """Spark SQL of each staging and silver view over ``bronze`` tables.
+
+    Sales and events are shuffled before they are sorted, as in ``plans.staging``.
+    """
     lcols = ("listing_id, seller_id, title, category, subcategory, brand, `condition`, price_eur, "
              "city, status, created_at, updated_at")
     typed_l = (
@@ -48,13 +51,13 @@ def view_sql(bronze: str, schema: str) -> dict[str, str]:
     tcols = ("transaction_id, listing_id, seller_id, buyer_id, amount_eur, fee_eur, payment_method, "
              "created_at, _load_id")
     typed_t = (
-        "SELECT transaction_id, listing_id, seller_id, buyer_id, CAST(amount_eur AS DECIMAL(10,2)) AS amount_eur, "
+        "SELECT /*+ REPARTITION(transaction_id) */ transaction_id, listing_id, seller_id, buyer_id, CAST(amount_eur AS DECIMAL(10,2)) AS amount_eur, "
         "CAST(fee_eur AS DECIMAL(10,2)) AS fee_eur, payment_method, CAST(created_at AS TIMESTAMP) AS created_at, "
         f"_load_id FROM {bronze}.transactions"
     )
     ecols = "event_id, event_type, listing_id, user_id, session_id, occurred_at, _load_id"
     typed_e = (
-        "SELECT event_id, event_type, listing_id, user_id, session_id, "
+        "SELECT /*+ REPARTITION(event_id) */ event_id, event_type, listing_id, user_id, session_id, "
         f"CAST(occurred_at AS TIMESTAMP) AS occurred_at, _load_id FROM {bronze}.events"
     )
     return {

@@ -8,7 +8,10 @@ delivered. Which copy wins differs per feed:
   the copy of the latest load;
 * users keep only the newest version, so a stale version loaded late never
   wins;
-* transactions and events keep the copy of the latest load.
+* transactions and events keep the copy of the latest load. Few of their rows are
+  copies, so they are shuffled first and sorted afterwards, in parts of bounded size:
+  sorting them in the scan as well would hold a whole input split in memory to drop
+  hardly any row.
 """
 
 from __future__ import annotations
@@ -80,12 +83,13 @@ def stg_users(bronze_users: DataFrame) -> DataFrame:
 
 def stg_transactions(bronze_transactions: DataFrame) -> DataFrame:
     """One row per transaction, from its latest load; ``updated_at`` dropped."""
-    return latest_per_key(typed_transactions(bronze_transactions), ["transaction_id"], ["_load_id"])
+    typed = typed_transactions(bronze_transactions).repartition("transaction_id")
+    return latest_per_key(typed, ["transaction_id"], ["_load_id"])
 
 
 def stg_events(bronze_events: DataFrame) -> DataFrame:
     """One row per event, from its latest load."""
-    return latest_per_key(typed_events(bronze_events), ["event_id"], ["_load_id"])
+    return latest_per_key(typed_events(bronze_events).repartition("event_id"), ["event_id"], ["_load_id"])
 
 
 def latest_extract(extracts: DataFrame) -> DataFrame:

@@ -78,6 +78,15 @@ def test_dedupe_windows_are_keyed(spark, small):
     assert text.count("hashpartitioning(") == 1 and "hashpartitioning(listing_id" in text
 
 
+def test_sales_and_events_are_sorted_after_the_shuffle(spark, small):
+    """Sorting in the scan would hold a whole input split in memory."""
+    jobs.publish_view(spark, small)
+    tables = [jobs.stg_events(spark, small), jobs.stg_transactions(spark, small), spark.table("silver.stg_events"), spark.table("silver.stg_transactions")]
+    for table in tables:
+        text = plan(table).split("\n\n\n")[0]
+        assert text.count("Exchange") == 1 and text.rindex("Sort") < text.index("Exchange")
+
+
 def test_stored_events_are_looked_up(spark, small):
     """The lookups read stored rows, instead of deduplicating the feeds again for each use."""
     assert "bronze_" not in plan(jobs.state_at_event(spark, small))
