@@ -25,7 +25,7 @@ from bazaarlake.llm.hashing import text_slices
 from bazaarlake.llm.vocabulary import read_model
 
 LONGEST = 30  # letters handled at once; longer words are cut into parts of this length
-WORDS_AT_ONCE = 4000  # words whose cuts are held at once while learning
+WORDS_AT_ONCE = 4000  # words whose cuts are held at once
 KEPT_WORDS = 1_000_000  # words whose scores are kept in a task before it starts anew
 STEADY_WORDS = 100  # up to this length the fit of texts varies less with each word
 LEAST_SPREAD = 1.25  # smallest spread of the fit assumed, so that uniform texts do not shut out slightly odd ones
@@ -115,15 +115,15 @@ class LanguageModel:
         self.scores = np.zeros((0, len(self.languages)))
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """Log probability of each word in each language."""
+        """Log probability of each word in each language; words seen for the first time are cut WORDS_AT_ONCE at a time."""
         new = [x for x in words if x not in self.rows]
         if len(self.rows) + len(new) > KEPT_WORDS:
             self.forget()
             new = words
         if new:
             parts = [x[i : i + LONGEST] for x in new for i in range(0, len(x), LONGEST)]
-            lattice = Lattice(parts, self.pieces)
-            scores = np.log(lattice.forward(self.chances)[lattice.last])
+            lattices = (Lattice(parts[i : i + WORDS_AT_ONCE], self.pieces) for i in range(0, len(parts), WORDS_AT_ONCE))
+            scores = np.log(np.concatenate([x.forward(self.chances)[x.last] for x in lattices]))
             firsts = np.cumsum([0, *(-(-len(x) // LONGEST) for x in new[:-1])])
             self.rows.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
             self.scores = np.concatenate([self.scores, np.add.reduceat(scores, firsts)])
@@ -183,8 +183,8 @@ def train(labelled: DataFrame, model: bytes, rows_per_language: int = 200, words
     return LanguageModel(languages, pieces, chances)
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The columns of ``docs`` but text, and lang_pred, score, fit and fit_words.
+def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False) -> DataFrame:
+    """The columns of ``docs``, text only if wanted, and lang_pred, score, fit and fit_words.
 
     ``score`` is the posterior probability of the predicted language among the
     learned ones, ``fit`` the text's log probability per letter in it and
@@ -194,7 +194,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.pieces, model.chances))
     docs = docs.drop("lang_pred", "score", "fit", "fit_words")
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if keep_text or c != "text"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = LanguageModel(*shared.value)

@@ -31,9 +31,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = language_id.train(docs, read_model())
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    texts = docs.select(F.struct(*docs.columns).alias("doc"), "text", "lang", F.xxhash64("text").alias("text_hash"))
-    scored = Shelf(spark, "languages").put(language_id.identify(texts, model))
-    return scored.where(language_id.fits(language_id.usual_fit(scored))).select("doc.*")
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("doc")
+    texts = docs.select(others, "text", "lang", F.xxhash64("text").alias("text_hash"))
+    scored = Shelf(spark, "languages").put(language_id.identify(texts, model, keep_text=True))
+    return scored.where(language_id.fits(language_id.usual_fit(scored))).select("doc.*", "text").select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

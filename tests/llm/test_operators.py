@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -132,6 +134,19 @@ def test_languages_of_held_out_texts(spark):
     assert predicted[5][0] in said and predicted[5][1]
 
 
+def test_new_words_are_scored_a_bounded_number_at_a_time(monkeypatch):
+    pieces = language_id.letter_pieces(read_model())
+    model = language_id.LanguageModel(["a", "b"], pieces, np.random.default_rng(1).random((len(pieces) + 1, 2)))
+    words = ["".join(x) for x in itertools.product("abcdefghij", repeat=3)] + ["ab" * 40]
+    whole = model.word_scores(words)
+    sizes, lattice = [], language_id.Lattice
+    monkeypatch.setattr(language_id, "WORDS_AT_ONCE", 64)
+    monkeypatch.setattr(language_id, "Lattice", lambda parts, known: sizes.append(len(parts)) or lattice(parts, known))
+    model.forget()
+    assert np.allclose(model.word_scores(words), whole)
+    assert max(sizes) == 64
+
+
 def test_copies_do_not_fill_the_language_sample(spark):
     texts = [f"text {'abcdefghij'[i]}" for i in range(10)]
     copied = spark.createDataFrame([("en", t) for t in texts for _ in range(50)], "lang string, text string")
