@@ -14,7 +14,7 @@ documents without comparing all pairs:
 
 Shingles that very many classes share are first handled in linear time: each
 class is compared with its neighbour by size, then with a few neighbours in
-random orders. The links found join classes into groups, and only pairs across
+random orders and with the classes that have the fewest rare shingles of their own. The links found join classes into groups, and only pairs across
 two groups are left to compare, so that a large group of near copies does not
 expand into all its pairs.
 """
@@ -38,6 +38,7 @@ from bazaarlake.llm.tables import Shelf, bitmap, components, in_bitmap
 COUNTERS = 1 << 23  # counters for the frequency order; any order gives the same links
 COUNTER_ROWS = 32  # rows that hold them
 NEIGHBOURS = 8  # classes that each one is compared with in a turn of linear cost
+HUBS = 4  # classes of a shingle that all its others are compared with as well
 RANGES = 16  # bars of a set's histogram by hash
 BAR = 16  # most shingles that a bar of the fine histogram stands for on average, in long sets
 
@@ -195,6 +196,20 @@ def _across_groups(postings: DataFrame, groups: DataFrame) -> DataFrame:
     return rooted.join(shared, "shingle", "left_semi")
 
 
+def _neighbours(held: DataFrame, turn: int) -> DataFrame:
+    """Pairs of postings (x, y) from two groups, a bounded number for each x.
+
+    Each class meets a few at random, and those that hold the shingle earliest: they have
+    the fewest rare shingles of their own, so that most near copies of one text link with them.
+    """
+    posting, shuffled = F.struct("posting", "root"), F.xxhash64("posting.class", F.lit(turn))
+    mixed = Window.partitionBy("shingle").orderBy(shuffled, "posting.class")
+    first = Window.partitionBy("shingle").orderBy("posting.at", F.xxhash64("posting.class", "shingle", F.lit(turn))).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    others = [F.lag(posting, k).over(mixed) for k in range(1, NEIGHBOURS + 1)] + [F.nth_value(posting, k).over(first) for k in range(1, HUBS + 1)]
+    near = held.withColumn("others", F.array(*others)).select(F.col("posting").alias("x"), "root", F.explode("others").alias("o"))
+    return near.where("root <> o.root").select("x", F.col("o.posting").alias("y"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` with the group of near copies it belongs to.
 
@@ -224,10 +239,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     held = _across_groups(postings.select("shingle", "posting"), groups)
     for turn in range(2):
         held = shelf.put(held)
-        mixed = Window.partitionBy("shingle").orderBy(F.xxhash64("posting.class", F.lit(turn)), "posting.class")
-        others = F.array(*(F.lag(F.struct("posting", "root"), k).over(mixed) for k in range(1, NEIGHBOURS + 1)))
-        near = held.withColumn("others", others).select(F.col("posting").alias("x"), "root", F.explode("others").alias("o"))
-        pairs = _plausible(near.where("root <> o.root").select("x", F.col("o.posting").alias("y")), classes, percent)
+        pairs = _plausible(_neighbours(held, turn), classes, percent)
         new = shelf.put(pairs.join(tried, ["a", "b"], "left_anti"))
         groups = components(shelf, groups.toDF("a", "b").unionByName(_verify(new, docs, width, percent)))
         tried = tried.unionByName(new)

@@ -81,6 +81,15 @@ def test_many_documents_just_below_the_limit(spark):
     assert {r.doc_id: r.component_id for r in ngram_join.near_duplicates(spark, docs, 4, 85).collect()} == dict(enumerate(root))
 
 
+def test_all_variants_meet_the_least_changed_one(spark):
+    """Variants of one text often link with the text only, not with each other."""
+    rows = [(7, (60, i, 0 if i == 150 else 8), i) for i in range(300)]
+    held = spark.createDataFrame(rows, "shingle long, posting struct<n: int, class: long, at: int>, root long")
+    pairs = ngram_join._neighbours(held, 0)
+    assert {r[0] for r in pairs.where("y.class = 150").select("x.class").collect()} == set(range(300)) - {150}
+    assert pairs.count() <= 300 * (ngram_join.NEIGHBOURS + ngram_join.HUBS)
+
+
 def test_long_near_duplicates_of_different_lengths(spark):
     """Lengths on both sides of 1024 shingles, where the fine histogram doubles its bars."""
     rng = random.Random(8)
