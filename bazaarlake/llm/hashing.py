@@ -32,7 +32,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``size`` bytes of text."""
+    """Cut record batches so that each holds about ``size`` bytes of text.
+
+    Python workers outlive their tasks, so memory that Arrow no longer uses is given back at the end.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes.astype(np.int64)) // size
@@ -40,6 +43,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLIC
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

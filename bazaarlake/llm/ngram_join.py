@@ -55,8 +55,8 @@ def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
             sets = list(shingle_sets(part.column("text"), width))
             np.add.at(total, (np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), np.uint32(1))
         salt = int(np.random.default_rng(total.sum()).integers(64))
-        rows = [x.tobytes() for x in np.split(total, COUNTER_ROWS)]
-        yield pa.RecordBatch.from_pydict({"row": pa.array(range(COUNTER_ROWS), pa.int32()), "salt": pa.array([salt] * COUNTER_ROWS, pa.int32()), "counts": pa.array(rows, pa.binary())})
+        for row, counts in enumerate(np.split(total, COUNTER_ROWS)):
+            yield pa.RecordBatch.from_pydict({"row": pa.array([row], pa.int32()), "salt": pa.array([salt], pa.int32()), "counts": pa.array([counts.tobytes()], pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
