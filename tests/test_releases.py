@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from bazaarlake import jobs
 from bazaarlake.lake import Lake
 from bazaarlake.plans import releases
 from bazaarlake.plans.model import GOLD_TABLES
+from bazaarlake.sources import catalog
 
 
 def test_successive_builds_keep_one_history(spark, odd, tmp_path, monkeypatch):
@@ -70,6 +72,15 @@ def test_every_column_is_described(spark, odd):
     assert types[("gold.fct_transactions", "amount_eur")] == "decimal(10,2)"
 
 
+def test_rebuilt_tables_are_compressed_well(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "id % 7 as k")
+    catalog.ensure_database(spark, "compact", str(tmp_path / "compact.db"))
+    path = catalog.publish_table(spark, rows, "compact.numbers", str(tmp_path))
+    files = [f.name for f in Path(path).glob("*.parquet")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+    assert sorted(spark.table("compact.numbers").collect()) == rows.collect()
+
+
 def test_clean_data_is_released(spark, tmp_path):
     """All checks pass on a small made-up lake, so gold shows the files that were checked."""
     lake, at = tmp_path / "lake", "2026-08-20T10:00:00Z"
